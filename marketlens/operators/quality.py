@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import flags
 from marketlens.functions.rates import RATE, count_if, pct
+from marketlens.functions.text import fold
 from marketlens.operators import sqltext
 
 
@@ -67,7 +68,7 @@ def reasons_long(tests: DataFrame, normalise: bool = False) -> DataFrame:
     variants of one reason merge; an empty result stays ``''``.
     """
     def norm(c: Column) -> Column:
-        return F.lower(F.trim(c)) if normalise else c
+        return fold(c) if normalise else c
 
     pairs = F.array(
         *[

@@ -10,7 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import daily, failures, kits, market, network, prepare, quality
+from marketlens.operators import (
+    daily,
+    dimensions,
+    failures,
+    kits,
+    market,
+    network,
+    overview,
+    prepare,
+    quality,
+    revisions,
+    trends,
+    triage,
+)
 from marketlens.plans.inputs import ReviewInputs
 
 
@@ -184,3 +197,129 @@ def auto_checks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dq_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.dq_checks(_inputs(spark, base_dir).enriched)
+
+
+# -- overviews and upload audits ---------------------------------------------
+
+
+def collection_set_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    ri = _inputs(spark, base_dir)
+    return overview.collection_set_overview(ri.enriched, ri.tables.collection_sets)
+
+
+def collection_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    return overview.collection_progress(_inputs(spark, base_dir).enriched)
+
+
+def out_of_window_tests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return overview.out_of_window_tests(_inputs(spark, base_dir).enriched)
+
+
+def late_upload_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return overview.late_upload_report(_inputs(spark, base_dir).tables.field_tests)
+
+
+def duplicate_upload_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return overview.duplicate_upload_report(_inputs(spark, base_dir).tables.field_tests)
+
+
+def reportable_flag_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return overview.reportable_flag_audit(_inputs(spark, base_dir).tests)
+
+
+def device_identity_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return overview.device_identity_conflicts(_inputs(spark, base_dir).tests)
+
+
+def employee_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    ri = _inputs(spark, base_dir)
+    streaks = failures.failure_streaks(ri.reporting)
+    return overview.employee_quality_summary(
+        ri.enriched, streaks, failures.single_device_streaks(streaks)
+    )
+
+
+def approx_distinct_devices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return overview.approx_distinct_devices(_inputs(spark, base_dir).enriched)
+
+
+def approx_speed_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return overview.approx_speed_percentiles(_inputs(spark, base_dir).reporting)
+
+
+def exclusion_summary_by_market(spark: SparkSession, base_dir: str) -> DataFrame:
+    return overview.exclusion_summary_by_market(_inputs(spark, base_dir).enriched)
+
+
+def frequent_exclusion_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    return overview.frequent_exclusion_reasons(_inputs(spark, base_dir).tests)
+
+
+# -- review decisions --------------------------------------------------------
+
+
+def apply_test_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    ri = _inputs(spark, base_dir)
+    return revisions.apply_test_revisions(ri.tests, ri.tables.test_revisions)
+
+
+def revised_blocklist_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    ri = _inputs(spark, base_dir)
+    return revisions.revised_blocklist_rate(ri.tests, ri.tables.test_revisions)
+
+
+def revision_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    ri = _inputs(spark, base_dir)
+    return revisions.revision_audit(ri.tables.test_revisions, ri.tables.field_tests)
+
+
+# -- comparisons across sets and periods -------------------------------------
+
+
+def blocklist_rate_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    ri = _inputs(spark, base_dir)
+    return trends.blocklist_rate_comparison(quality.blocklist_rate(ri.tests), ri.pairs)
+
+
+def test_type_mix_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    ri = _inputs(spark, base_dir)
+    return trends.test_type_mix_comparison(ri.tests, ri.pairs)
+
+
+def carrier_period_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.carrier_period_trend(_inputs(spark, base_dir).reporting)
+
+
+def cross_market_drop_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.cross_market_drop_ranking(_inputs(spark, base_dir).reporting)
+
+
+# -- dimensions --------------------------------------------------------------
+
+
+def dimension_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _inputs(spark, base_dir).tables
+    return dimensions.dimension_validation(t.collection_sets, t.carriers, t.comp_overrides)
+
+
+def comparison_chain(spark: SparkSession, base_dir: str) -> DataFrame:
+    ri = _inputs(spark, base_dir)
+    return dimensions.comparison_chain(ri.pairs, ri.tables.collection_sets)
+
+
+# -- triage ------------------------------------------------------------------
+
+
+def kit_fault_triage(spark: SparkSession, base_dir: str) -> DataFrame:
+    ri = _inputs(spark, base_dir)
+    flags_ = kits.kit_difference_flags(kits.kit_differences(ri.reporting))
+    single = failures.single_device_streaks(failures.failure_streaks(ri.reporting))
+    return triage.kit_fault_triage(flags_, single, ri.tables.collection_sets)
+
+
+def layer3_review_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    return triage.layer3_review_sample(call_failure_review(spark, base_dir))
+
+
+def device_co_failure_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return triage.device_co_failure_groups(failure_streaks(spark, base_dir))
