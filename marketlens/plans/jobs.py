@@ -323,3 +323,36 @@ def layer3_review_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def device_co_failure_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return triage.device_co_failure_groups(failure_streaks(spark, base_dir))
+
+
+# -- jobs that write their results -------------------------------------------
+
+
+def daily_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    from marketlens.plans import review
+
+    return review.daily_review(spark, base_dir)
+
+
+def market_regression_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    from marketlens.plans import review
+
+    return review.market_regression_review(spark, base_dir)
+
+
+def two_period_daily_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    from marketlens.plans import review
+
+    return review.two_period_daily_review(spark, base_dir)
+
+
+def device_5g_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    from marketlens.plans import review
+
+    return review.device_5g_review(spark, base_dir)
+
+
+def ingest_field_tests(spark: SparkSession, base_dir: str) -> DataFrame:
+    from marketlens.plans import store
+
+    return store.ingest_job(spark, base_dir)
