@@ -16,17 +16,32 @@ from pyspark.sql import functions as F
 from marketlens.functions.rates import _col
 
 
+_ZONES: list[str] = []
+
+
 def known_zone_ids(spark: SparkSession) -> list[str]:
     """Region-based zone ids known to the JVM that evaluates the plans."""
-    ids = spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds()
-    return sorted(str(z) for z in ids)
+    if not _ZONES:
+        ids = spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds()
+        _ZONES.extend(sorted(str(z) for z in ids))
+    return _ZONES
+
+
+def is_known_zone(spark: SparkSession, column: str = "time_zone") -> Column:
+    """True when ``column`` names a known region id.
+
+    Built as one SQL expression (zone ids hold only letters, digits and
+    ``/_+-``), so the several hundred ids cost one call to the JVM.
+    """
+    quoted = ",".join("'" + z.replace("'", "") + "'" for z in known_zone_ids(spark))
+    return F.expr(f"`{column}` IN ({quoted})")
 
 
 def with_checked_zone(collection_sets: DataFrame, spark: SparkSession) -> DataFrame:
     """Add ``zone``: ``time_zone`` when it is a known region id, else NULL."""
-    zones = known_zone_ids(spark)
-    tz = F.col("time_zone")
-    return collection_sets.withColumn("zone", F.when(tz.isin(zones), tz))
+    return collection_sets.withColumn(
+        "zone", F.when(is_known_zone(spark), F.col("time_zone"))
+    )
 
 
 def local_time(ts, zone) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import fold
-from marketlens.functions.time import known_zone_ids
+from marketlens.functions.time import is_known_zone
 
 
 def dimension_validation(
@@ -24,12 +24,11 @@ def dimension_validation(
     entry time joined by ``|``.
     """
     spark = collection_sets.sparkSession
-    zones = known_zone_ids(spark)
     cs = collection_sets
     set_problems = F.array(
         F.when(F.col("time_zone").isNull(), F.lit("time_zone_missing")),
         F.when(
-            F.col("time_zone").isNotNull() & ~F.col("time_zone").isin(zones),
+            F.col("time_zone").isNotNull() & ~is_known_zone(spark),
             F.lit("time_zone_unknown"),
         ),
         F.when(
