@@ -63,3 +63,19 @@ def pct_signed(n: str, d: str) -> str:
         f"CAST(CASE WHEN ({d}) = 0 THEN NULL ELSE sign({big_n}) * sign({big_d}) * "
         f"((20000 * abs({big_n}) + abs({big_d})) // (2 * abs({big_d}))) / 100.0 END AS DECIMAL(18,2))"
     )
+
+
+# Each collection set's comparison set: the previous set of its market and
+# collection type, else the latest manual override.
+PAIRS = """prev AS (
+    SELECT collection_set_id AS csid,
+           lag(collection_set_id) OVER (PARTITION BY market_id, collection_type_id
+                                        ORDER BY product_period, collection_set_id) AS previous
+    FROM collection_sets
+),
+ov AS (SELECT collection_set_id AS csid, arg_max(comp_csid, entered_at) AS override
+       FROM comp_overrides GROUP BY 1),
+pairs AS (SELECT p.csid, coalesce(p.previous, o.override) AS comp,
+                 CASE WHEN p.previous IS NOT NULL THEN 'previous'
+                      WHEN o.override IS NOT NULL THEN 'override' END AS source
+          FROM prev p LEFT JOIN ov o USING (csid))"""
