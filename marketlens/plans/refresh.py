@@ -116,4 +116,6 @@ def refresh_review(spark: SparkSession, tables: Tables, out_dir: str) -> DataFra
 
 def manifest(spark: SparkSession, out_dir: str) -> DataFrame:
     path = os.path.join(out_dir, review.MANIFEST)
-    return spark.read.parquet(path).select("report", review.REVIEW_KEY, "row_count")
+    return spark.read.schema(review.MANIFEST_SCHEMA).parquet(path).select(
+        "report", review.REVIEW_KEY, "row_count"
+    )

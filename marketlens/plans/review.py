@@ -118,6 +118,7 @@ def build_review_reports(
 
 
 MANIFEST = "_manifest"
+MANIFEST_SCHEMA = "report string, review_csid int, row_count bigint"
 
 
 def manifest_of(

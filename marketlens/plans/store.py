@@ -31,7 +31,10 @@ from marketlens.sources.tables import dimension, latest_tests, table_path
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
 SET_KEY = "collection_set_id"
-STORE_COLUMNS = [f.name for f in schemas.FIELD_TESTS.fields] + ["quarantined"]
+STORE_SCHEMA = T.StructType(
+    list(schemas.FIELD_TESTS.fields) + [T.StructField("quarantined", T.BooleanType())]
+)
+STORE_COLUMNS = [f.name for f in STORE_SCHEMA.fields]
 
 
 class SchemaMismatch(ValueError):
@@ -101,12 +104,9 @@ def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     for folder in (ACCEPTED, QUARANTINE):
         path = os.path.join(store_dir, folder)
         if path_exists(spark, path):
-            parts.append(spark.read.parquet(path).select(*STORE_COLUMNS))
+            parts.append(spark.read.schema(STORE_SCHEMA).parquet(path).select(*STORE_COLUMNS))
     if not parts:
-        schema = T.StructType(
-            list(schemas.FIELD_TESTS.fields) + [T.StructField("quarantined", T.BooleanType())]
-        )
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], STORE_SCHEMA)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
