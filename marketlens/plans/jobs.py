@@ -16,6 +16,7 @@ from marketlens.operators import (
     failures,
     kits,
     market,
+    models,
     network,
     overview,
     prepare,
@@ -356,3 +357,20 @@ def ingest_field_tests(spark: SparkSession, base_dir: str) -> DataFrame:
     from marketlens.plans import store
 
     return store.ingest_job(spark, base_dir)
+
+
+# -- learned reports ---------------------------------------------------------
+
+
+def call_failure_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.call_failure_risk_model(_inputs(spark, base_dir).reporting)
+
+
+def manual_blocklist_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    ri = _inputs(spark, base_dir)
+    revised = revisions.apply_test_revisions(ri.tests, ri.tables.test_revisions)
+    return models.manual_blocklist_suggestions(ri.enriched, revised)
+
+
+def daily_metric_anomaly_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.daily_metric_anomaly_model(_inputs(spark, base_dir).reporting)
