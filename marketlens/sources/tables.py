@@ -2,10 +2,11 @@
 
 Field tests arrive raw: a test can be uploaded several times (exact copies
 and later versions).  Every report works on the *latest version* of each
-test, so :func:`latest_tests` is the common first step.  It is written as a
-grouped ``max_by`` so that Spark combines copies map-side before the
-shuffle: even a test id repeated millions of times collapses to one row per
-map task instead of landing in a single reducer.
+test, so :func:`latest_tests` is the common first step.  It is a
+first-row-per-test window filter, which Spark executes with a partial group
+limit before the shuffle: even a test id repeated millions of times
+collapses to one row per map task instead of landing in a single reducer,
+and only the columns a report uses are read.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.sources import schemas
@@ -59,11 +60,17 @@ def latest_tests(field_tests: DataFrame) -> DataFrame:
     Rows equal in ``test_id`` and ``uploaded_at`` are identical copies, so
     any of them may be taken.  Column order is preserved.
     """
-    others = [c for c in field_tests.columns if c != "test_id"]
+    # A first-row-per-test window filter.  Spark plans it with a partial
+    # group limit before the shuffle (each task keeps only its latest row per
+    # test), so a test re-sent millions of times shrinks to one row per task
+    # before it moves; columns a report does not use are pruned down to the
+    # scan.
+    w = Window.partitionBy("test_id").orderBy(F.col("uploaded_at").desc())
     return (
-        field_tests.groupBy("test_id")
-        .agg(F.max_by(F.struct(*others), F.col("uploaded_at")).alias("_latest"))
-        .select("test_id", *[F.col(f"_latest.{c}").alias(c) for c in others])
+        field_tests.withColumn("_version", F.row_number().over(w))
+        .filter(F.col("_version") == 1)
+        .drop("_version")
+        .select(*field_tests.columns)
     )
 
 
