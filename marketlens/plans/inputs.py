@@ -16,6 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import prepare
+from marketlens.sources.sinks import clustered
 from marketlens.sources.tables import Tables, latest_tests, load_tables
 
 
@@ -66,11 +67,12 @@ class ReviewInputs:
         """
         path = os.path.join(work_dir, "latest_tests")
         (
-            self.tests.write.mode("overwrite")
+            clustered(self.tests, "collection_set_id", "test_id")
+            .write.mode("overwrite")
             .partitionBy("collection_set_id")
             .parquet(path)
         )
-        cols = self.tables.field_tests.columns
-        self._tests = self.spark.read.parquet(path).select(*cols)
+        schema = self.tables.field_tests.schema
+        self._tests = self.spark.read.schema(schema).parquet(path).select(*schema.names)
         for name in ("enriched", "reporting"):
             self.__dict__.pop(name, None)

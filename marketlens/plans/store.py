@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.sources import schemas
-from marketlens.sources.sinks import path_exists, replace_partitions
+from marketlens.sources.sinks import clustered, path_exists, replace_partitions
 from marketlens.sources.tables import dimension, latest_tests, table_path
 
 ACCEPTED = "accepted"
@@ -87,7 +87,7 @@ def ingest_field_tests(
     split do not change the result.
     """
     tests = quarantine_rule(collection_sets)(latest_tests(read_uploads(spark, uploads_path)))
-    tests = tests.checkpoint()
+    tests = clustered(tests, SET_KEY, "test_id").checkpoint()
     for folder, keep in ((ACCEPTED, ~F.col("quarantined")), (QUARANTINE, F.col("quarantined"))):
         (
             tests.filter(keep)
@@ -157,9 +157,8 @@ def merge_uploads(
     incoming = _incoming(batch)
     store = read_store(spark, store_dir)
     current = store.filter(F.col(SET_KEY).isin(affected)).drop("quarantined")
-    merged = quarantine_rule(collection_sets)(
-        latest_tests(current.unionByName(incoming))
-    ).checkpoint()
+    merged = quarantine_rule(collection_sets)(latest_tests(current.unionByName(incoming)))
+    merged = clustered(merged, SET_KEY, "test_id").checkpoint()
     for folder, keep in ((ACCEPTED, ~F.col("quarantined")), (QUARANTINE, F.col("quarantined"))):
         replace_partitions(
             merged.filter(keep), os.path.join(store_dir, folder), SET_KEY, affected

@@ -51,6 +51,18 @@ def existing_partitions(spark: SparkSession, path: str, column: str) -> set[str]
     return out
 
 
+def clustered(df: DataFrame, column: str, *tie_breakers: str) -> DataFrame:
+    """Range-partition rows by ``column`` (then ``tie_breakers``) before a
+    partitioned write.
+
+    Each task then writes files for a few adjacent partition values instead
+    of one file per value it happens to hold, and a partition value holding
+    a large share of the rows is still split across several tasks by the
+    tie-breaking columns.
+    """
+    return df.repartitionByRange(F.col(column), *[F.col(c) for c in tie_breakers])
+
+
 def _write(df: DataFrame, path: str, column: str, mode: str) -> None:
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
