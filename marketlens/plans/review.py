@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -117,6 +118,7 @@ def build_review_reports(
     return reports
 
 
+PARALLEL_WRITES = 4
 MANIFEST = "_manifest"
 MANIFEST_SCHEMA = "report string, review_csid int, row_count bigint"
 
@@ -158,8 +160,16 @@ def write_review(
     sets = _review_sets(ri, review_ids)
     reviewed = None if review_ids is None else sorted(set(review_ids))
     reports = build_review_reports(ri, review_ids)
-    for name, df in reports.items():
-        replace_partitions(df, os.path.join(out_dir, name), REVIEW_KEY, reviewed)
+    # The reports are independent jobs over the same persisted inputs;
+    # submitting a few at once keeps the executors busy through the small
+    # final stages of each.
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        futures = [
+            pool.submit(replace_partitions, df, os.path.join(out_dir, name), REVIEW_KEY, reviewed)
+            for name, df in reports.items()
+        ]
+        for f in futures:
+            f.result()
     manifest = manifest_of(spark, out_dir, sets, reports)
     replace_partitions(manifest, os.path.join(out_dir, MANIFEST), REVIEW_KEY, reviewed)
     return read_partitioned(spark, os.path.join(out_dir, MANIFEST), manifest).join(

@@ -64,13 +64,14 @@ def clustered(df: DataFrame, column: str, *tie_breakers: str) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, column: str, mode: str) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
-    try:
-        df.write.mode("overwrite").partitionBy(column).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # The overwrite mode is a per-write option, so concurrent writes from
+    # several threads never race on a session setting.
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", mode)
+        .partitionBy(column)
+        .parquet(path)
+    )
 
 
 def replace_partitions(
