@@ -26,7 +26,8 @@ from pyspark.sql import types as T
 
 from marketlens.sources import schemas
 from marketlens.sources.sinks import clustered, path_exists, replace_partitions
-from marketlens.sources.tables import dimension, latest_tests, table_path
+from marketlens.session import new_work_dir
+from marketlens.sources.tables import dimension, latest_tests, read_table, table_path
 
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
@@ -113,8 +114,6 @@ def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     return out
 
 
-
-
 def upsert_uploads(
     spark: SparkSession, batch: DataFrame, collection_sets: DataFrame, store_dir: str
 ) -> list[int]:
@@ -167,9 +166,6 @@ def merge_uploads(
 
 def ingest_job(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Ingest ``field_tests.parquet`` of ``base_dir`` into a fresh store."""
-    from marketlens.session import new_work_dir
-    from marketlens.sources.tables import read_table
-
     store_dir = store_dir or new_work_dir(spark, "test_store")
     sets = read_table(spark, base_dir, "collection_sets")
     return ingest_field_tests(spark, table_path(base_dir, "field_tests"), sets, store_dir)

@@ -82,7 +82,7 @@ def estimated_bytes(df: DataFrame) -> int:
 def dimension(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark a dimension for broadcast only when its estimated size is bounded.
 
-    Collection sets and carriers are small reference tables, but their size
+    Collection sets and carriers are small dimension tables, but their size
     is checked rather than assumed; beyond the limit the join falls back to a
     regular shuffle join chosen by Spark.
     """
