@@ -60,3 +60,12 @@ def local_date(ts, zone) -> Column:
 
 def local_hour(ts, zone) -> Column:
     return F.hour(local_time(ts, zone))
+
+
+def hour_start(ts) -> Column:
+    """A ``timestamp_ntz`` truncated to its hour, without passing through the
+    session time zone (``date_trunc`` would return a zoned timestamp)."""
+    t = _col(ts)
+    return F.make_timestamp_ntz(
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0)
+    )

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import flags
 from marketlens.functions.rates import count_if, pct
+from marketlens.functions.time import hour_start as local_hour_start
 from marketlens.functions.time import local_hour, local_time
 from marketlens.operators import sqltext
 from marketlens.operators.network import most_frequent_carrier
@@ -262,7 +263,7 @@ def failure_hotspot_hours(
     rep: DataFrame, min_devices: int = 3, min_carriers: int = 2
 ) -> DataFrame:
     """Local clock hours where failures hit several phones across carriers."""
-    hour_start = F.date_trunc("hour", local_time("device_time", "zone"))
+    hour_start = local_hour_start(local_time("device_time", "zone"))
     t = rep.filter(F.col("device_time").isNotNull() & F.col("zone").isNotNull()).select(
         "csid",
         hour_start.alias("local_hour_start"),

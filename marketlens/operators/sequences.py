@@ -20,13 +20,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.time import hour_start
+
 BUCKET = "_bucket"
 
 
 def hour_bucket(ts) -> Column:
     """Bucket of a timestamp for two-level ordering: its hour."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_trunc("hour", c)
+    return hour_start(ts)
 
 
 def prior_count(

@@ -28,10 +28,6 @@ LATE_AFTER_HOURS = 24
 ALERT_COLUMNS = ["test_id", "csid", "device_id", "device_time", "uploaded_at", "delay_hours"]
 
 
-def _seconds(ts: str):
-    return F.unix_micros(F.col(ts).cast("timestamp")) / F.lit(1_000_000.0)
-
-
 def first_rows(batch: DataFrame) -> DataFrame:
     first = F.min_by(
         F.struct("collection_set_id", "device_id", "device_time", "uploaded_at"), "uploaded_at"
@@ -48,7 +44,10 @@ def first_rows(batch: DataFrame) -> DataFrame:
 def alerts_of(first: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
     """Alerts among first arrivals: more than ``hours`` after the test."""
     late = F.col("uploaded_at") > F.col("device_time") + F.make_dt_interval(hours=F.lit(hours))
-    delay = (_seconds("uploaded_at") - _seconds("device_time")) / F.lit(3600.0)
+    # timestamp_diff on timestamp_ntz is plain clock arithmetic, so the
+    # session time zone (and its daylight-saving jumps) cannot affect it.
+    micros = F.timestamp_diff("MICROSECOND", F.col("device_time"), F.col("uploaded_at"))
+    delay = micros.cast("double") / F.lit(3_600_000_000.0)
     return first.filter(F.col("device_time").isNotNull() & late).select(
         "test_id", "csid", "device_id", "device_time", "uploaded_at", delay.alias("delay_hours")
     )
