@@ -27,7 +27,13 @@ from marketlens.functions.time import hour_start as local_hour_start
 from marketlens.functions.time import local_hour, local_time
 from marketlens.operators import sqltext
 from marketlens.operators.network import most_frequent_carrier
-from marketlens.operators.sequences import BUCKET, hour_bucket, overlap_counts, previous_value, prior_count
+from marketlens.operators.sequences import (
+    BUCKET,
+    hour_bucket,
+    overlap_counts,
+    prior_count,
+    session_numbers,
+)
 
 MIN_STREAK = 4
 STREAK_COLUMNS = [
@@ -230,14 +236,7 @@ def drive_sessions(rep: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Da
         flags.failed().alias("_failed"),
         hour_bucket("device_time").alias(BUCKET),
     )
-    t = previous_value(t, PHONE, ORDER, "device_time", "_prev")
-    # Zone-free arithmetic on timestamp_ntz: a new session when the test
-    # starts more than the gap after the previous one.
-    limit = F.col("_prev") + F.make_dt_interval(secs=F.lit(gap_seconds))
-    starts = F.col("_prev").isNull() | (F.col("device_time") > limit)
-    t = t.withColumn("_start", starts)
-    t = prior_count(t, PHONE, ORDER, F.col("_start"), "_before")
-    t = t.withColumn("_session", F.col("_before") + F.col("_start").cast("long"))
+    t = session_numbers(t, PHONE, ORDER, "device_time", gap_seconds, "_session")
     g = t.groupBy(*PHONE, "_session").agg(
         F.min_by("test_id", F.struct("device_time", "test_id")).alias("first_test_id"),
         F.min("device_time").alias("session_start"),

@@ -65,30 +65,57 @@ def prior_count(
     )
 
 
-def previous_value(
+def session_numbers(
     df: DataFrame,
     partition_cols: Sequence[str],
     order_cols: Sequence[str],
-    value: str,
+    ts: str,
+    gap_seconds: int,
     out: str,
     bucket_col: str = BUCKET,
 ) -> DataFrame:
-    """Add ``out``: ``value`` of the previous row in order (NULL for the first).
-
-    ``value`` must be non-decreasing in the order (it is the time the rows
-    are ordered by), so the previous bucket's last value is its maximum.
+    """Add ``out``: the session number of each row (1, 2, ... per partition).
+
+    A row starts a new session when it is the first, or when ``ts`` is more
+    than ``gap_seconds`` after the previous row's ``ts`` (``ts`` is the first
+    order column, so it never decreases).  One pass numbers sessions inside
+    each (partition, bucket) with a window; a window over the per-bucket
+    summaries decides whether each bucket's first row starts a session and
+    how many sessions precede the bucket; one join applies both.
     """
     pk = list(partition_cols)
     bk = pk + [bucket_col]
+    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
     w_in = Window.partitionBy(*bk).orderBy(*order_cols)
-    local = df.withColumn("_prev_in", F.lag(value).over(w_in))
-    last = local.groupBy(*bk).agg(F.max(value).alias("_bucket_last"))
+    prev = F.lag(ts).over(w_in)
+    local = df.withColumn(
+        "_start_in", (prev.isNotNull() & (F.col(ts) > prev + gap)).cast("long")
+    ).withColumn(
+        "_local",
+        F.sum("_start_in").over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
+    buckets = local.groupBy(*bk).agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.sum("_start_in").alias("_internal")
+    )
     w_b = Window.partitionBy(*pk).orderBy(bucket_col)
-    prev_bucket = last.select(*bk, F.lag("_bucket_last").over(w_b).alias("_prev_bucket"))
+    prev_last = F.lag("_last").over(w_b)
+    buckets = buckets.withColumn(
+        "_first_start", (prev_last.isNull() | (F.col("_first") > prev_last + gap)).cast("long")
+    )
+    offsets = buckets.select(
+        *bk,
+        "_first_start",
+        F.coalesce(
+            F.sum(F.col("_internal") + F.col("_first_start")).over(
+                w_b.rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_offset"),
+    )
     return (
-        local.join(prev_bucket, bk, "inner")
-        .withColumn(out, F.coalesce(F.col("_prev_in"), F.col("_prev_bucket")))
-        .drop("_prev_in", "_prev_bucket")
+        local.join(offsets, bk, "inner")
+        .withColumn(out, F.col("_offset") + F.col("_first_start") + F.col("_local"))
+        .drop("_start_in", "_local", "_first_start", "_offset")
     )
 
 
