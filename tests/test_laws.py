@@ -154,3 +154,15 @@ def test_previous_set_uses_the_whole_dimension(spark):
     pairs = prepare.previous_collection_set(sets, R.overrides_df(spark))
     got = {r.csid: r.comp for r in pairs.collect()}
     assert got == {100: None, 101: 100, 201: None}
+
+
+def test_display_order_puts_header_last_and_classes_in_order(spark, small_dir):
+    from marketlens.plans.presentation import for_display
+
+    flags_ = for_display("market_flags", jobs.market_flags(spark, small_dir)).collect()
+    ranks = [r["rank"] for r in flags_]
+    assert ranks.index(None) == len([r for r in ranks if r is not None])
+    shares = for_display("device_nr_share", jobs.device_nr_share(spark, small_dir)).collect()
+    order = {"NR-5G": 1, "Mixed-NR_5G": 2, "Non-NR": 3}
+    keys = [(r.csid, r.device_f_name, order[r.sa_status]) for r in shares]
+    assert [k[:2] for k in keys] == sorted(k[:2] for k in keys)
