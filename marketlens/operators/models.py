@@ -29,6 +29,7 @@ from marketlens.functions.rates import count_if, pct
 from marketlens.functions.time import local_hour
 from marketlens.functions.text import fold
 from marketlens.operators.joins import join_null_safe
+from marketlens.sources.tables import dimension
 
 HOLD_OUT_EVERY = 5
 
@@ -99,7 +100,7 @@ def call_failure_risk_model(rep: DataFrame, reg: float = 0.01) -> DataFrame:
         return rates, (0.5 if overall is None else float(overall))
 
     def baseline(df: DataFrame, rates: DataFrame, overall: float) -> DataFrame:
-        return df.join(F.broadcast(rates), "f_carrier", "left").withColumn(
+        return df.join(dimension(rates), "f_carrier", "left").withColumn(
             "p_fail", F.coalesce(F.col("_rate"), F.lit(overall))
         )
 
