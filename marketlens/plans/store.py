@@ -137,7 +137,13 @@ def affected_sets(spark: SparkSession, batch: DataFrame, store_dir: str) -> list
     where earlier versions of them are stored.  The list is bounded by the
     number of collection sets."""
     incoming = _incoming(batch)
-    store = read_store(spark, store_dir)
+    lo, hi = incoming.agg(F.min("test_id"), F.max("test_id")).first()
+    if lo is None:
+        return []
+    # The store is written clustered by (set, test id), so this range filter
+    # is pushed to the Parquet scan and skips row groups whose test ids lie
+    # outside the batch's range before the semi-join looks at ids at all.
+    store = read_store(spark, store_dir).filter(F.col("test_id").between(lo, hi))
     earlier = store.join(incoming.select("test_id"), "test_id", "left_semi")
     affected_df = incoming.select(SET_KEY).union(earlier.select(SET_KEY)).distinct()
     return sorted(r[0] for r in affected_df.collect() if r[0] is not None)

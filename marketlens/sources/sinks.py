@@ -60,7 +60,10 @@ def clustered(df: DataFrame, column: str, *tie_breakers: str) -> DataFrame:
     a large share of the rows is still split across several tasks by the
     tie-breaking columns.
     """
-    return df.repartitionByRange(F.col(column), *[F.col(c) for c in tie_breakers])
+    keys = [F.col(column), *[F.col(c) for c in tie_breakers]]
+    # Sorting inside each task keeps every file's row groups on narrow key
+    # ranges, so range filters on the tie-breakers skip them when read.
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
 def _write(df: DataFrame, path: str, column: str, mode: str) -> None:
