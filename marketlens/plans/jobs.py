@@ -8,6 +8,8 @@ every collection set in the tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import (
@@ -27,6 +29,7 @@ from marketlens.operators import (
 )
 from marketlens.plans import review, store
 from marketlens.plans.inputs import ReviewInputs
+from marketlens.session import new_work_dir
 
 
 def _inputs(spark: SparkSession, base_dir: str) -> ReviewInputs:
@@ -261,8 +264,13 @@ def frequent_exclusion_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def apply_test_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    ri = _inputs(spark, base_dir)
-    return revisions.apply_test_revisions(ri.tests, ri.tables.test_revisions)
+    """Build the test store, merge the review decisions into it, list the
+    decisions about unknown tests, and return every test's revised fields."""
+    out_dir = new_work_dir(spark, "apply_test_revisions")
+    store_dir = os.path.join(out_dir, "store")
+    store.ingest_job(spark, base_dir, store_dir)
+    t = _inputs(spark, base_dir).tables
+    return store.revise_store(spark, store_dir, t.test_revisions, t.collection_sets, out_dir)
 
 
 def revised_blocklist_rate(spark: SparkSession, base_dir: str) -> DataFrame:

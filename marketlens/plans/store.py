@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.operators.revisions import apply_test_revisions, orphan_revisions, revised_tests
 from marketlens.sources import schemas
 from marketlens.sources.sinks import clustered, path_exists, replace_partitions
 from marketlens.session import new_work_dir
@@ -175,3 +176,39 @@ def ingest_job(spark: SparkSession, base_dir: str, store_dir: str | None = None)
     store_dir = store_dir or new_work_dir(spark, "test_store")
     sets = read_table(spark, base_dir, "collection_sets")
     return ingest_field_tests(spark, table_path(base_dir, "field_tests"), sets, store_dir)
+
+
+UNKNOWN_REVISIONS = "unknown_revisions"
+
+
+def revise_store(
+    spark: SparkSession,
+    store_dir: str,
+    revisions: DataFrame,
+    collection_sets: DataFrame,
+    out_dir: str,
+) -> DataFrame:
+    """Merge review decisions into the store and list decisions without a test.
+
+    Validity, blocklist flag and manual remark of every revised test are
+    replaced by the latest non-NULL decision (see
+    ``operators.revisions``); only the sets holding revised tests are
+    rewritten.  Decisions naming a test the store does not hold are written
+    to ``unknown_revisions`` under ``out_dir``.  Applying the same decisions
+    again leaves the store unchanged.  Returns one row per stored test with
+    its revised fields, revision count and last applied revision.
+    """
+    stored = read_store(spark, store_dir).drop("quarantined")
+    revised_ids = revisions.select("test_id").distinct()
+    touched_df = stored.join(revised_ids, "test_id", "left_semi").select(SET_KEY).distinct()
+    touched = sorted(r[0] for r in touched_df.collect() if r[0] is not None)
+    orphan_revisions(stored, revisions).write.mode("overwrite").parquet(
+        os.path.join(out_dir, UNKNOWN_REVISIONS)
+    )
+    if touched:
+        current = stored.filter(F.col(SET_KEY).isin(touched))
+        updated = quarantine_rule(collection_sets)(revised_tests(current, revisions))
+        updated = clustered(updated, SET_KEY, "test_id").checkpoint()
+        for folder, keep in ((ACCEPTED, ~F.col("quarantined")), (QUARANTINE, F.col("quarantined"))):
+            replace_partitions(updated.filter(keep), os.path.join(store_dir, folder), SET_KEY, touched)
+    return apply_test_revisions(read_store(spark, store_dir), revisions)

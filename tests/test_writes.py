@@ -96,3 +96,31 @@ def test_refresh_after_a_stop_matches_one_full_review(spark, work_dir):
     assert _manifest(final) == expected
     again = refresh.refresh_review(spark, full, out)
     assert _manifest(again) == expected
+
+
+def test_revising_the_store_twice_changes_nothing(spark, small_dir, work_dir):
+    sets = R.sets_df(spark)
+    d1 = dt.datetime(2025, 3, 11)
+    uploads = R.tests_df(spark, [_upload(1, 101, d1), _upload(2, 101, d1, blocklisted=True)])
+    store.upsert_uploads(spark, uploads, sets, work_dir)
+    revisions = R.revisions_df(
+        spark,
+        [
+            (1, 1, dt.datetime(2025, 4, 1), "rv", None, True, "off route", None),
+            (2, 1, dt.datetime(2025, 4, 2), "rv", False, None, None, None),
+            (3, 2, dt.datetime(2025, 4, 2), "rv", None, False, "", None),
+            (4, 77, dt.datetime(2025, 4, 2), None, True, None, None, "made-up note"),
+        ],
+    )
+    first = bag(store.revise_store(spark, work_dir, revisions, sets, work_dir).collect())
+    second = bag(store.revise_store(spark, work_dir, revisions, sets, work_dir).collect())
+    assert first == second
+    got = {r.test_id: (r.flag_valid, r.blocklisted, r.manual_blacklist_remark, r.n_revisions, r.last_revision_id)
+           for r in store.read_store(spark, work_dir).join(
+               spark.createDataFrame(list(first), "test_id long, collection_set_id int, flag_valid boolean, "
+                                     "blocklisted boolean, manual_blacklist_remark string, n_revisions long, "
+                                     "last_revision_id long").select("test_id", "n_revisions", "last_revision_id"),
+               "test_id").collect()}
+    assert got == {1: (False, True, "off route", 2, 2), 2: (True, False, "", 1, 3)}
+    unknown = spark.read.parquet(os.path.join(work_dir, store.UNKNOWN_REVISIONS)).collect()
+    assert [r.revision_id for r in unknown] == [4]
