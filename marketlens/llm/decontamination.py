@@ -17,22 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from marketlens.llm.texts import blocks_of, byte_values, bytes_of, run_hashes, runs
+from marketlens.llm.texts import blocks_of, bytes_of, runs, words_of
 
 WINDOW = 10
 #: Most benchmark text, in bytes, that is indexed in memory.
 MAX_ITEM_BYTES = 16 << 20
 
-#: Bytes that belong to words: digits, letters and all of UTF-8 beyond ASCII.
-_WORD = np.zeros(256, bool)
-_WORD[48:58] = _WORD[65:91] = _WORD[97:123] = _WORD[128:] = True
-
-
-def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and hashes of the words of a run of texts, ignoring A-Z case."""
-    starts, ends = runs(_WORD[data], offsets)
-    return starts, ends, run_hashes(data, starts, ends, byte_values())
-
 
 @dataclass
 class PassageIndex:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import decontamination, language, pieces, simhash, token_files, url_filters
+from marketlens.llm import decontamination, language, pieces, quality, simhash, token_files, toxicity, url_filters, vector_search
 from marketlens.llm.url_filters import ALLOW, BLOCK, UrlRule
 from marketlens.session import new_work_dir
 from marketlens.sources.tables import table_path
@@ -96,3 +96,36 @@ def piece_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(pieces.decode_pieces("ids", model), 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 best inner products of every twentieth vector, in 64ths.
+
+    Vectors that are null or hold null or non-finite components take no part.
+    """
+    x = F.col("embedding").cast("array<double>")
+    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    rounded = (
+        _table(spark, base_dir, "embeddings")
+        .filter(F.col("embedding").isNotNull() & finite)
+        .select("vec_id", F.transform(x, lambda v: F.floor(v * 64).cast("int")).alias("vector"))
+    )
+    return vector_search.top_inner_products(rounded, rounded.filter(F.col("vec_id") % 20 == 0))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quality score for every document; a third is held out of learning."""
+    docs, held_out = _table(spark, base_dir, "documents"), _fold(3) == 1
+    labels = _table(spark, base_dir, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
+    score = quality.quality_of("text", docs.select("doc_id", "text"), labels)
+    found = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A toxicity score for every document; a third is held out of learning."""
+    docs, held_out = _table(spark, base_dir, "documents"), _fold(3) == 1
+    labels = _table(spark, base_dir, "labels").filter(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    score = toxicity.toxicity_of("text", docs.select("doc_id", "text", "lang"), labels)
+    found = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))

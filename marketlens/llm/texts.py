@@ -61,6 +61,17 @@ def runs(member: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return flips[0::2], flips[1::2]
 
 
+#: Bytes that belong to words: digits, letters and all of UTF-8 beyond ASCII.
+IN_WORD = np.zeros(256, bool)
+IN_WORD[48:58] = IN_WORD[65:91] = IN_WORD[97:123] = IN_WORD[128:] = True
+
+
+def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of the words of a run of texts, ignoring A-Z case."""
+    starts, ends = runs(IN_WORD[data], offsets)
+    return starts, ends, run_hashes(data, starts, ends, byte_values())
+
+
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd step and of its inverse modulo 2**64."""
     inverse = np.uint64(pow(int(_STEP), -1, 1 << 64))
