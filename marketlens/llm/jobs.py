@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import decontamination, language, pieces, quality, simhash, token_files, toxicity, url_filters, vector_search
+from marketlens.llm import decontamination, language, pieces, quality, repeats, simhash, token_files, toxicity, url_filters, vector_search
 from marketlens.llm.url_filters import ALLOW, BLOCK, UrlRule
 from marketlens.session import new_work_dir
 from marketlens.sources.tables import table_path
@@ -59,6 +59,12 @@ def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes of every document that repeat 50-byte strings of earlier ones."""
+    left = repeats.remove_repeats(_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", *(f"repeats.{c}" for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")))
+
+
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The predicted language of every document; a quarter is held out of learning."""
     docs = _table(spark, base_dir, "documents")

@@ -51,7 +51,7 @@ class RunIndex:
         Ranks by a few letters are joined to ranks by ever more letters.
         """
         flat = np.pad(self.text.ravel(), (0, 8))
-        known, key = 7, np.zeros(self.text.size, np.int64)
+        known, key = min(7, self.length), np.zeros(self.text.size, np.int64)
         ended = np.zeros(self.text.size, bool)
         for k in range(known):
             letter = np.where(ended, 0, flat[k : k + self.text.size])
@@ -59,7 +59,7 @@ class RunIndex:
             key = key * 257 + letter
         rank = np.zeros(self.text.size, np.int64)
         rank[suffixes] = np.unique(key[suffixes], return_inverse=True)[1] + 1
-        self._strings = None
+        self._strings = rank[suffixes] if known == self.length else None
         while known < self.width or self._strings is None:
             more = min(known, self.length - known) if known < self.length else known
             later = np.zeros_like(self.text)

@@ -134,3 +134,15 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2, seed: in
     return marked.join(ids, "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def one_of_each(docs: DataFrame, words: int = 3, distance: int = 2, seed: int = 42) -> DataFrame:
+    """``docs`` with the document of smallest ``doc_id`` of each near-duplicate group.
+
+    Rows that repeat a kept row's ``doc_id`` and text go as well.  A document
+    without ``doc_id`` stays only if its group has no document with one.
+    """
+    groups = near_duplicates(docs, words, distance, seed)
+    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept"))
+    first = docs.join(kept.distinct(), docs["doc_id"].eqNullSafe(F.col("_kept")), "left_semi")
+    return first.dropDuplicates(["doc_id", "text"])
