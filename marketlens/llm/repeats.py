@@ -2,8 +2,9 @@
 
 Two equal strings of ``length`` bytes have the same smallest hash among their
 short substrings, their anchor.  Documents are cut into overlapping stretches
-of equal anchor, and stretches are shuffled by it, so equal strings meet in one
-task.  There the stretches form a run-length Burrows-Wheeler index, and their
+of equal anchor.  Anchors alone are compared first; then the stretches whose
+anchor stands in several documents are shuffled by it, so equal strings meet in
+one task.  There they form a run-length Burrows-Wheeler index, and their
 matching statistics tell which strings an earlier document has.
 """
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from marketlens.llm.run_index import RunIndex
-from marketlens.llm.texts import blocks_of, byte_values, bytes_of, run_hashes
+from marketlens.llm.texts import blocks_of, byte_values, bytes_of, lists, run_hashes
 
 LENGTH = 50
 #: Stretches that one index holds, unless one anchor has more.
@@ -60,31 +61,85 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tu
     turn = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
     starts = np.repeat(firsts, cuts) + turn * wanted
     ends = np.minimum(starts + wanted - 1, np.repeat(lasts, cuts)) + length
-    return least[starts].astype(np.uint32).view(np.int32), starts, ends
+    return (least[starts] & np.uint64(0x7FFFFFFF)).astype(np.int32), starts, ends
+
+
+def _blocks(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Bytes, and anchor, row, text start, start and end of the stretches of a few rows."""
+    data, offsets = bytes_of(batch["text"])
+    for low, high in blocks_of(offsets):
+        borders = offsets[low : high + 1] - offsets[low]
+        block = data[offsets[low] : offsets[high]]
+        anchors, starts, ends = stretches(block, borders, length)
+        owner = np.searchsorted(borders, starts, "right") - 1
+        yield block, anchors, owner + low, borders[owner], starts, ends
+
+
+def _list_anchors(length: int, parts: int):
+    """Anchors and their documents, in one row for each part of all anchors."""
+
+    def anchors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["doc_id"].to_numpy()
+            for _, anchors, owner, *_ in _blocks(batch, length):
+                part = anchors % parts
+                order = np.argsort(part, kind="stable")
+                at = np.searchsorted(part[order], np.arange(parts + 1))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.arange(parts), pa.int32()),
+                        lists(anchors[order], at, pa.int32()),
+                        lists(ids[owner[order]], at, pa.int64()),
+                    ],
+                    ["part", "anchors", "ids"],
+                )
+
+    return anchors_of
+
+
+def _share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each document, its anchors that another document has too."""
+    rows = [(b["anchors"].flatten().to_numpy(), b["ids"].flatten().to_numpy()) for b in batches]
+    if not sum(len(a) for a, _ in rows):
+        return
+    anchors, ids = (np.concatenate(c) for c in zip(*rows, strict=True))
+    order = np.lexsort((ids, anchors))
+    anchors, ids = anchors[order], ids[order]
+    heads = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+    sizes = np.diff(np.append(heads, len(ids)))
+    kept = np.repeat(ids[heads] != ids[heads + sizes - 1], sizes)
+    kept[1:] &= (anchors[1:] != anchors[:-1]) | (ids[1:] != ids[:-1])
+    anchors, ids = anchors[kept], ids[kept]
+    order = np.argsort(ids, kind="stable")
+    known, at = np.unique(ids[order], return_index=True)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(known), lists(anchors[order], np.append(at, len(ids)), pa.int32())], ["doc_id", "anchors"]
+    )
 
 
 def _cut_up(length: int):
+    """The stretches of every text that have one of its shared anchors."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, prints, texts = batch.columns
-            data, offsets = bytes_of(texts)
-            for low, high in blocks_of(offsets):
-                borders = offsets[low : high + 1] - offsets[low]
-                block = data[offsets[low] : offsets[high]]
-                anchors, starts, ends = stretches(block, borders, length)
-                owner = np.searchsorted(borders, starts, "right") - 1
-                for a in range(0, len(starts), _INDEXED):
-                    s, e, o = starts[a : a + _INDEXED], ends[a : a + _INDEXED], owner[a : a + _INDEXED]
+            shared = batch["shared"].fill_null([])
+            row = np.repeat(np.arange(len(shared)), pc.list_value_length(shared).to_numpy())
+            wanted = (row << 32) + shared.flatten().to_numpy()
+            for block, anchors, owner, text_start, starts, ends in _blocks(batch, length):
+                kept = np.flatnonzero(np.isin((owner << 32) + anchors, wanted))
+                for a in range(0, len(kept), _INDEXED):
+                    some = kept[a : a + _INDEXED]
+                    s, e, rows = starts[some], ends[some], pa.array(owner[some])
                     heads = np.concatenate([[0], np.cumsum(e - s)])
                     flat = block[np.repeat(s - heads[:-1], e - s) + np.arange(heads[-1])]
                     buffers = [None, pa.py_buffer(heads.astype(np.int32)), pa.py_buffer(flat)]
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array(anchors[a : a + _INDEXED]),
-                            ids.take(pa.array(o + low)),
-                            prints.take(pa.array(o + low)),
-                            pa.array((s - borders[o]).astype(np.int32)),
-                            pa.Array.from_buffers(pa.binary(), len(s), buffers),
+                            pa.array(anchors[some]),
+                            batch["doc_id"].take(rows),
+                            batch["print"].take(rows),
+                            pa.array((s - text_start[some]).astype(np.int32)),
+                            pa.Array.from_buffers(pa.binary(), len(some), buffers),
                         ],
                         ["anchor", "doc_id", "print", "at", "stretch"],
                     )
@@ -153,18 +208,29 @@ def _find(length: int):
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``(doc_id, print, spans)`` for documents with repeated strings.
+    """``(doc_id, spans)`` for documents with repeated strings.
 
-    ``print`` is the hash of the text, which tells rows of one ``doc_id``
-    apart.  ``spans`` are byte ranges that may overlap.
+    ``spans`` are byte ranges ``start`` to ``end`` that may overlap, with the
+    hash ``print`` of their text, which tells rows of one ``doc_id`` apart.
     """
-    texts = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(
-        F.col("doc_id").cast("long"), F.hash("text").alias("print"), "text"
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    named = docs.select("doc_id", "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
+    listed = named.mapInArrow(_list_anchors(length, parts), "part int, anchors array<int>, ids array<long>")
+    shared = (
+        listed.repartition(parts, "part")
+        .mapInArrow(_share, "doc_id long, anchors array<int>")
+        .groupBy(F.col("doc_id").alias("_id"))
+        .agg(F.flatten(F.collect_list("anchors")).alias("_shared"))
+    )
+    # All columns pass, so that this join and the caller's read one shuffle of ``docs``.
+    cut = (
+        docs.join(shared, F.col("doc_id") == F.col("_id"), "left")
+        .select("doc_id", F.hash("text").alias("print"), "text", F.col("_shared").alias("shared"), F.struct(*docs.columns))
+        .mapInArrow(_cut_up(length), "anchor int, doc_id long, print int, at int, stretch binary")
     )
-    cut = texts.mapInArrow(_cut_up(length), "anchor int, doc_id long, print int, at int, stretch binary")
-    met = cut.repartition("anchor").sortWithinPartitions("anchor")
+    met = cut.repartition(parts, "anchor").sortWithinPartitions("anchor")
     found = met.mapInArrow(_find(length), "doc_id long, print int, start int, end int")
-    return found.groupBy("doc_id", "print").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return found.groupBy("doc_id").agg(F.collect_list(F.struct("print", "start", "end")).alias("spans"))
 
 
 def _joined(spans: list[dict] | None) -> list[tuple[int, int]]:
@@ -202,12 +268,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, name: str = "repeats")
     counts as empty.  Rows with the same ``doc_id`` don't remove from one
     another; rows without one lose and remove nothing.
     """
-    key, text_key, found = (f"_{k}_{uuid4().hex}" for k in range(3))
-    spans = repeated_spans(docs, length).toDF(key, text_key, found)
-    same = (F.col("doc_id") == F.col(key)) & (F.hash("text") == F.col(text_key))
+    key, found = (f"_{k}_{uuid4().hex}" for k in range(2))
+    spans = repeated_spans(docs, length).toDF(key, found)
+    own = F.filter(found, lambda span: span["print"] == F.hash("text"))
     columns = [F.col(f"`{c}`") for c in docs.columns if c != name]
     left = arrow_udf(_kept, "n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
-    return docs.join(spans, same, "left").select(*columns, left("text", found).alias(name))
+    return docs.join(spans, F.col("doc_id") == F.col(key), "left").select(*columns, left("text", own).alias(name))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
