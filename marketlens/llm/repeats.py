@@ -26,7 +26,9 @@ from marketlens.llm.texts import blocks_of, byte_values, bytes_of, lists, run_ha
 
 LENGTH = 50
 #: Stretches that one index holds, unless one anchor has more.
-_INDEXED = 20_000
+_INDEXED = 8_000
+#: Bytes of text that are cut up at a time; each needs about 100 bytes of memory.
+_CUT_BYTES = 1 << 19
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
@@ -67,7 +69,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tu
 def _blocks(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Bytes, and anchor, row, text start, start and end of the stretches of a few rows."""
     data, offsets = bytes_of(batch["text"])
-    for low, high in blocks_of(offsets):
+    for low, high in blocks_of(offsets, _CUT_BYTES):
         borders = offsets[low : high + 1] - offsets[low]
         block = data[offsets[low] : offsets[high]]
         anchors, starts, ends = stretches(block, borders, length)

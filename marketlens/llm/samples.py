@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     """``docs`` with ``label`` for up to ``per_class`` documents of each label.
 
+    A column ``label`` that ``docs`` has already is left out.
+
     ``labels`` is ``(doc_id, label)``; rows with a null are left out.  The
     documents with the smallest hashes of their id are taken, so the draw
     doesn't depend on partitioning.  The chosen ids, bounded by ``per_class``
@@ -22,4 +24,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
         .filter(F.col("_draw") <= per_class)
         .drop("_draw")
     )
-    return docs.join(F.broadcast(chosen), "doc_id")
+    return docs.drop("label").join(F.broadcast(chosen), "doc_id")
