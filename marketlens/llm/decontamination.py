@@ -249,6 +249,7 @@ def decontaminated(
                 [pa.array(kept, pa.string()), pa.array(dropped, pa.bool_())], ["text", "dropped"]
             )
 
+    cut = cut.asNondeterministic()  # keeps Spark from running it for the filter and again for the text
     made = f"_cut_{uuid4().hex}"
     columns = [F.col(f"{made}.text").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]
     return docs.withColumn(made, cut("text")).filter(~F.col(f"{made}.dropped")).select(columns)

@@ -13,7 +13,8 @@ from pyspark.sql.functions import arrow_udf
 from marketlens.llm.texts import blocks_of, bytes_of, gather, lists
 
 SPACE = "▁"
-_KNOWN_WORDS = 1 << 19
+#: Distinct words that an encoder remembers, at about half a kilobyte each.
+_KNOWN_WORDS = 1 << 16
 
 
 class CharacterMap:

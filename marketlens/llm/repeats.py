@@ -275,6 +275,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, name: str = "repeats")
     own = F.filter(found, lambda span: span["print"] == F.hash("text"))
     columns = [F.col(f"`{c}`") for c in docs.columns if c != name]
     left = arrow_udf(_kept, "n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
+    left = left.asNondeterministic()  # keeps Spark from running it once for each use of the result
     return docs.join(spans, F.col("doc_id") == F.col(key), "left").select(*columns, left("text", own).alias(name))
 
 
