@@ -8,6 +8,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,7 +82,7 @@ def dimension_validation(
     )
 
 
-def comparison_chain(pairs: DataFrame, collection_sets: DataFrame, max_steps: int = 64) -> DataFrame:
+def comparison_chain(pairs: DataFrame, collection_sets: DataFrame) -> DataFrame:
     """Each set's chain of comparison sets back to its oldest ancestor.
 
     From every set, step to ``comp`` until it is NULL, names no known set,
@@ -89,8 +91,8 @@ def comparison_chain(pairs: DataFrame, collection_sets: DataFrame, max_steps: in
     is true when the walk stopped at an unknown set or a repeat.
 
     The walk advances every chain at once with one join per step; the loop
-    ends when no chain is still moving (at most ``max_steps`` steps, the
-    longest possible chain being the number of periods).
+    ends when no chain is still moving.  Every chain ends, as none visits a
+    set twice.
     """
     known = collection_sets.select(F.col("collection_set_id").alias("_next")).withColumn(
         "_next_known", F.lit(True)
@@ -106,7 +108,7 @@ def comparison_chain(pairs: DataFrame, collection_sets: DataFrame, max_steps: in
         F.lit(False).alias("broken"),
     )
     spark = collection_sets.sparkSession
-    for step in range(max_steps):
+    for step in count():
         j = state.join(links, "_at", "left")
         nxt = F.col("_next")
         stop_null = nxt.isNull()
