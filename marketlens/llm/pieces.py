@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,6 @@ from pyspark.sql.functions import arrow_udf
 from marketlens.llm.texts import blocks_of, bytes_of, gather, lists
 
 SPACE = "▁"
-#: Distinct words that an encoder remembers, at about half a kilobyte each.
-_KNOWN_WORDS = 1 << 16
 
 
 class CharacterMap:
@@ -58,14 +57,24 @@ class Normalizer:
         self.collapse = rules.remove_extra_whitespaces
         self.plain = not self.map.trie and not self.collapse
 
-    def __call__(self, text: str) -> tuple[str, np.ndarray]:
-        """The normalised text, and for each of its bytes and its end the offset
-        of the source byte that it comes from."""
+    def __call__(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+        """The normalised texts and their alignment, one text after another.
+
+        The alignment has an entry for each byte of a normalised text and one
+        for its end: the offset of the byte in the source text it comes from.
+        """
+        if not self.plain or self.prefix:
+            rows = [self._align(t) for t in texts.to_pylist()]
+            return [t for t, _ in rows], np.concatenate([np.empty(0, np.int64), *(o for _, o in rows)])
+        data, offsets = bytes_of(texts)
+        # Only spaces change, to a longer sign.
+        sizes = np.insert(np.where(data == 32, len(SPACE.encode()), 1), offsets[1:], 1)
+        begin = np.repeat(offsets[:-1], np.diff(offsets) + 1)
+        places = np.arange(len(sizes)) - np.repeat(np.arange(len(texts)), np.diff(offsets) + 1) - begin
+        return pc.replace_substring(texts, " ", SPACE).to_pylist(), np.repeat(places, sizes)
+
+    def _align(self, text: str) -> tuple[str, np.ndarray]:
         source, space = text.encode(), SPACE.encode()
-        if self.plain and not self.prefix:
-            spaced = np.frombuffer(source, np.uint8) == 32
-            sizes = np.where(spaced, len(space), 1)
-            return text.replace(" ", SPACE), np.append(np.repeat(np.arange(len(source)), sizes), len(source))
         out, origin, at, after_space = bytearray(), [], 0, self.collapse
         while at < len(source):
             found = self.map.longest(source, at)
@@ -95,7 +104,7 @@ class PieceEncoder:
 
     Texts are normalised here, with their alignment; the library only merges
     pieces.  Where no piece and no rule reaches over the start of a run of
-    spaces, words are encoded one by one and each distinct word once.
+    spaces, each distinct word of a batch is encoded once.
     """
 
     def __init__(self, model: bytes):
@@ -114,21 +123,25 @@ class PieceEncoder:
         )
         self.normalize = Normalizer(rules, map_only=self.by_word)
         self.end_id = next(k for k, n in enumerate(names) if n == proto.trainer_spec.eos_piece)
-        self.single = {k for k, p in enumerate(proto.pieces) if p.type == definition.ModelProto.SentencePiece.BYTE}
+        kind = definition.ModelProto.SentencePiece
+        self.sizes = np.array([1 if p.type == kind.BYTE else len(p.piece.encode()) for p in proto.pieces])
+        self.unknown = next(k for k, p in enumerate(proto.pieces) if p.type == kind.UNKNOWN)
         rules.precompiled_charsmap = b""
         rules.add_dummy_prefix = rules.remove_extra_whitespaces = False
         self.merge = SentencePieceProcessor(model_proto=proto.SerializeToString())
-        self.known: dict[str, tuple[list[int], list[int], list[int]]] = {}
-
-    def _learn(self, units: list[str]) -> None:
-        """Ids and source spans of units of text that aren't known yet."""
-        normal = [self.normalize(u) for u in units]
-        pieces = self.merge.encode([text for text, _ in normal], out_type=str, num_threads=1)
-        for unit, names, (_, origin) in zip(units, pieces, normal, strict=True):
-            ids = self.merge.piece_to_id(names)
-            sizes = [1 if i in self.single else len(n.encode()) for i, n in zip(ids, names, strict=True)]
-            at = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-            self.known[unit] = ids, origin[at[:-1]].tolist(), origin[at[1:]].tolist()
+
+    def _merged(self, units: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, source starts and source ends in a row, and each unit's number of pieces."""
+        normal, origin = self.normalize(units)
+        rows = self.merge.encode(normal, num_threads=1)
+        counts = np.fromiter(map(len, rows), np.int64, len(rows))
+        ids = np.fromiter(chain.from_iterable(rows), np.int64, int(counts.sum()))
+        owner = np.repeat(np.arange(len(rows)), counts)
+        sizes = self.sizes[ids]
+        for k in np.unique(owner[ids == self.unknown]):  # as long as the text they stand for
+            sizes[owner == k] = [len(p.encode()) for p in self.merge.encode(normal[k], out_type=str)]
+        ends = np.cumsum(sizes) + owner  # each earlier text has one more entry, for its end
+        return ids, origin[ends - sizes], origin[ends], counts
 
     def _units(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """Units of text, each one's source offset, and the texts' first units."""
@@ -158,18 +171,10 @@ class PieceEncoder:
         texts = texts.fill_null("")
         units, origin, firsts = self._units(texts)
         coded = units.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.known) > _KNOWN_WORDS:
-            self.known.clear()
-        if new := [u for u in distinct if u not in self.known]:
-            self._learn(new)
-        rows = [self.known[u] for u in distinct]
-        if not self.by_word:
-            self.known.clear()
-        sizes = np.fromiter((len(r[0]) for r in rows), np.int64, len(rows))
+        *merged, sizes = self._merged(coded.dictionary)
         codes = coded.indices.to_numpy()
         at, heads = gather(codes, sizes)
-        flat = [np.fromiter((v for r in rows for v in r[k]), np.int64, int(sizes.sum()))[at] for k in range(3)]
+        flat = [column[at] for column in merged]
         shift = np.repeat(origin, sizes[codes])
         ends = heads[firsts]
         length = np.diff(bytes_of(texts)[1])
@@ -210,6 +215,7 @@ def decode_pieces(ids: Column | str, model: bytes) -> Column:
 
         library = SentencePieceProcessor(model_proto=model)
         for rows in batches:
-            yield pa.array([library.decode(r.as_py()) for r in rows], pa.string())
+            flat, at = rows.flatten().to_numpy(), np.append(0, np.cumsum(pc.list_value_length(rows).to_numpy()))
+            yield pa.array([library.decode(flat[a:b].tolist()) for a, b in zip(at, at[1:], strict=False)], pa.string())
 
     return decode(ids)

@@ -5,6 +5,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -40,6 +41,27 @@ def test_pieces_equal_the_library(docs):
         assert row.starts == sorted(row.starts) and row.ends[-1] == len(text.encode())
 
 
+@needs_tokenizers
+def test_pieces_of_a_model_with_a_character_map():
+    import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2 as definition
+
+    with open(f"{TOKENIZERS}/piece_bpe_32k.model", "rb") as f:
+        model = definition.ModelProto.FromString(f.read())
+    rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+    rules = definition.ModelProto.FromString(rules).normalizer_spec
+    model.normalizer_spec.precompiled_charsmap = rules.precompiled_charsmap
+    model.normalizer_spec.remove_extra_whitespaces = True
+    model = model.SerializeToString()
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    texts = ["", " ", "  a  b ", "\ufb01 \u2460  x", "\uff26\uff55ll\u3000wide", "x\u2581 y ", "\u6f22 \U0001f600"]
+    ids, starts, ends, at = pieces.PieceEncoder(model).encode(pa.array(texts))
+    for k, text in enumerate(texts):
+        assert ids[at[k] : at[k + 1]].tolist() == library.encode(text, add_eos=True)
+    # The ligature of 3 bytes, then a space and the circled digit.
+    assert (starts[at[3]], ends[at[3]]) == (0, 3) and (starts[at[3] + 1], ends[at[3] + 1]) == (3, 4)
+
+
 @needs_tokenizers
 def test_token_files_come_back_whole(spark, docs, work_dir):
     from tokenizers import Tokenizer
