@@ -53,11 +53,12 @@ def _bound(grams: np.ndarray) -> np.ndarray:
 
 
 def _pieces(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
-    """Texts, or overlapping parts of long ones, in groups of bounded size."""
+    """Texts between two blanks on each side, or overlapping parts of long ones, in groups of bounded size."""
     rows, parts, size = [], [], 0
     for row, text in enumerate(texts):
-        for at in range(0, max(1, len(text or "") - 2), _PIECE):
-            part = (text or "")[at : at + _PIECE + 2]
+        padded = f"  {text or ''}  "
+        for at in range(0, len(padded) - 2, _PIECE):
+            part = padded[at : at + _PIECE + 2]
             if size + len(part) > _PIECE and rows:
                 yield rows, parts
                 rows, parts, size = [], [], 0
@@ -70,11 +71,11 @@ def profiles(texts: list[str | None]) -> np.ndarray:
     """The profile of each text; zeros for a text without letters."""
     out = np.zeros((len(texts), DIMENSIONS), np.float32)
     for rows, parts in _pieces(texts):
-        # Two blanks between texts: no group of letters spans two of them.
-        codes = _letters()[np.frombuffer("  ".join(parts).encode("utf-32-le", "replace"), np.uint32)]
-        owner = np.repeat(np.arange(len(parts)), [len(p) + 2 for p in parts])[: max(0, len(codes) - 2)]
+        codes = _letters()[np.frombuffer("".join(parts).encode("utf-32-le", "replace"), np.uint32)]
+        owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
         grams = (codes[:-2] << 42) | (codes[1:-1] << 21) | codes[2:]
-        kept = grams != 0
+        kept = (grams != 0) & (owner[:-2] == owner[2:])  # no group of letters spans two parts
+        owner = owner[:-2]
         at, known = pd.factorize(grams[kept])
         if not len(known):
             continue

@@ -153,6 +153,15 @@ def test_languages(spark):
     assert language.learn_languages(known.limit(0)).languages == ()
 
 
+def test_neighbours_do_not_change_a_language(monkeypatch):
+    texts = ["12 !?", "the dog", None, "ab", "", "x", "7", "die katze", "é", "the cat and the dog", "no"]
+    alone = np.concatenate([language.profiles([t]) for t in texts])
+    assert alone.any(axis=1).tolist() == [any(c.isalpha() for c in t or "") for t in texts]
+    assert (language.profiles(texts) == alone).all()
+    monkeypatch.setattr(language, "_PIECE", 5)  # long texts are read in parts
+    assert (language.profiles(texts) == alone).all()
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert simhash.near_duplicates(none).count() == 0
