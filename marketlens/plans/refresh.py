@@ -58,6 +58,16 @@ def _record(spark: SparkSession, out_dir: str, batch_no: int, phase: str, high,
     )
 
 
+def _unread(spark: SparkSession, uploads: DataFrame, last, store_dir: str) -> DataFrame:
+    """Uploads after ``last``, and those of that very time that the store lacks.
+
+    A batch can end between uploads of equal time.
+    """
+    held = store.read_store(spark, store_dir).filter(F.col("uploaded_at") >= F.lit(last))
+    tied = uploads.filter(F.col("uploaded_at") == F.lit(last)).join(held.select("test_id"), "test_id", "left_anti")
+    return uploads.filter(F.col("uploaded_at") > F.lit(last)).unionByName(tied)
+
+
 def refresh_review(spark: SparkSession, tables: Tables, out_dir: str) -> DataFrame:
     """Bring the written review up to date with ``tables.field_tests``.
 
@@ -71,8 +81,9 @@ def refresh_review(spark: SparkSession, tables: Tables, out_dir: str) -> DataFra
     committed = [r.high_water for r in log if r.phase == "done"]
     last = max(committed) if committed else None
 
+    store_dir = os.path.join(out_dir, STORE)
     uploads = tables.field_tests
-    new = uploads if last is None else uploads.filter(F.col("uploaded_at") > F.lit(last))
+    new = uploads if last is None else _unread(spark, uploads, last, store_dir)
     high = new.agg(F.max("uploaded_at")).first()[0]
     if high is None and not pending:
         return manifest(spark, out_dir)
@@ -82,7 +93,6 @@ def refresh_review(spark: SparkSession, tables: Tables, out_dir: str) -> DataFra
     else:
         batch_no = max((r.batch_no for r in log), default=0) + 1
 
-    store_dir = os.path.join(out_dir, STORE)
     changed = set(store.affected_sets(spark, new, store_dir))
     for r in pending:
         changed |= set(r.sets or [])

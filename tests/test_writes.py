@@ -98,6 +98,21 @@ def test_refresh_after_a_stop_matches_one_full_review(spark, work_dir):
     assert _manifest(again) == expected
 
 
+def test_refresh_reads_uploads_tied_with_the_last_one(spark, work_dir):
+    uploads = _uploads()
+    last = max(u["uploaded_at"] for u in uploads)
+    uploads += [{**uploads[0], "test_id": 9000 + k, "uploaded_at": last} for k in range(3)]
+    full = _review_tables(spark, uploads)
+    early = full.field_tests.filter("test_id < 9001")
+    refresh.refresh_review(spark, replace(full, field_tests=early), work_dir)
+    refresh.refresh_review(spark, full, work_dir)
+    stored = store.read_store(spark, os.path.join(work_dir, refresh.STORE))
+    assert stored.filter("test_id >= 9000").count() == 3
+    batches = len(refresh.read_state(spark, work_dir))
+    refresh.refresh_review(spark, full, work_dir)
+    assert len(refresh.read_state(spark, work_dir)) == batches
+
+
 def test_revising_the_store_twice_changes_nothing(spark, small_dir, work_dir):
     sets = R.sets_df(spark)
     d1 = dt.datetime(2025, 3, 11)
