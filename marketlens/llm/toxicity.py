@@ -14,9 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from marketlens.llm.language import LanguageModel, language_of, learn_languages
+from marketlens.llm.language import LanguageModel, learn_languages
 from marketlens.llm.samples import labelled_sample
 from marketlens.llm.texts import blocks_of, bytes_of, words_of
 
@@ -27,6 +28,11 @@ PER_LABEL = 4000
 LEAST_DOCUMENTS = 3
 #: The score that a text at its language's threshold gets.
 THRESHOLD = 0.7
+#: Histograms of log odds reach from -LIMIT to LIMIT, with so many steps for each unit.
+LIMIT, STEPS = 30, 32
+BINS = 2 * LIMIT * STEPS
+#: Toxic texts for which all languages count in the threshold of each.
+PRIOR = 20
 
 
 def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -131,17 +137,37 @@ def train(texts: list[np.ndarray], labels: np.ndarray, weight: np.ndarray, epoch
     return net
 
 
-def best_threshold(logits: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> float:
-    """The log odds that split the labels with the least weighted error.
+def best_threshold(clean: np.ndarray, toxic: np.ndarray) -> float:
+    """The log odds that split two histograms with the least summed error.
 
-    It lies halfway between the two texts that it separates.
+    If several do equally well next to each other, it is the middle one.
     """
-    order = np.argsort(logits)
-    z, y, w = logits[order], labels[order], weight[order]
-    missed = np.concatenate([[0], np.cumsum(w * y)])
-    raised = np.concatenate([np.cumsum((w * (1 - y))[::-1])[::-1], [0]])
-    edges = np.concatenate([[z[0] - 1], (z[1:] + z[:-1]) / 2, [z[-1] + 1]])
-    return float(edges[np.argmin(missed + raised)])
+    missed = np.concatenate([[0], np.cumsum(toxic)])
+    raised = np.concatenate([np.cumsum(clean[::-1])[::-1], [0]])
+    good = np.isclose(missed + raised, (missed + raised).min(), atol=1e-9)
+    first = int(good.argmax())
+    rest = good[first:]
+    last = first + (len(rest) if rest.all() else int(rest.argmin())) - 1
+    return (first + last) // 2 / STEPS - LIMIT
+
+
+def language_thresholds(counts: dict[str, np.ndarray], shares: dict[int, int]) -> dict[str, float]:
+    """Each language's threshold, and under ``""`` that of all.
+
+    ``counts`` has a histogram of log odds for each label in each language.
+    Clean texts are weighted so that both labels stand to each other as in
+    ``shares``.  To each language's own texts those of all languages are
+    added, with the weight of ``PRIOR`` toxic texts: the fewer toxic texts a
+    language has, the closer its threshold is to the common one.
+    """
+    total = sum(counts.values(), np.zeros((2, BINS)))
+    clean, toxic = total.sum(axis=1)
+    if not clean or not toxic:
+        return {"": 0.0}
+    weight = np.array([[shares[0] / clean * toxic / shares[1]], [1.0]])
+    common = total * weight
+    out = {name: best_threshold(*(own * weight + common * (PRIOR / toxic))) for name, own in counts.items()}
+    return out | {"": best_threshold(*common)}
 
 
 @dataclass
@@ -161,13 +187,12 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def fit(sample: DataFrame, shares: dict[int, int]) -> ToxicityModel:
-    """A model from ``sample(text, lang, label)``, a bounded set of documents.
+def fit(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> ToxicityModel:
+    """A model from ``docs(doc_id, text, lang)`` and ``labels(doc_id, label)``.
 
-    ``shares`` has the number of labels of each kind in the whole table, which
-    the sampled texts are weighted to stand for.  A fifth of the sample only
-    serves to set the thresholds; a language with few toxic texts in it takes
-    the threshold of all.
+    The network is fitted on at most ``per_label`` documents of each label,
+    and never on a fixed fifth of all.  Every other labelled document, however
+    many there are, is scored to set the thresholds.
     """
 
     @arrow_udf("binary")
@@ -175,38 +200,40 @@ def fit(sample: DataFrame, shares: dict[int, int]) -> ToxicityModel:
         for texts in batches:
             yield pa.array([h.tobytes() for h in word_hashes(texts)], pa.binary())
 
+    labels = labels.select("doc_id", "label").dropna()
+    shares = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
+    aside = F.pmod(F.xxhash64("doc_id", F.lit("threshold")), F.lit(5)) == 0
+    sample = labelled_sample(docs, labels.filter(~aside), per_label)
     languages = learn_languages(sample)
-    rows = sample.select("doc_id", "label", "text", hashes("text").alias("words"))
-    rows = rows.select("doc_id", "label", "words", language_of("text", languages)["lang_pred"].alias("lang"))
-    rows = sorted(rows.collect(), key=lambda r: r.doc_id)
+    rows = sorted(sample.select("doc_id", "label", hashes("text").alias("words")).collect(), key=lambda r: r.doc_id)
     texts = [np.frombuffer(r.words, np.uint64) for r in rows]
-    labels, names = np.array([r.label for r in rows], float), np.array([r.lang for r in rows], object)
-    weight = np.ones(len(rows))
-    for label, share in shares.items():
-        weight[labels == label] = share / max(1, (labels == label).sum())
-    aside = np.random.default_rng(4).random(len(rows)) < 0.2
-    fitted = np.flatnonzero(~aside)
-    network = train([texts[k] for k in fitted], labels[fitted], np.ones(len(fitted)))
-    thresholds = {"": 0.0}
-    if aside.any():
-        logits = np.array([network.logit(network.codes(texts[k])) for k in np.flatnonzero(aside)])
-        y, w, lang = labels[aside], weight[aside], names[aside]
-        thresholds[""] = best_threshold(logits, y, w)
-        for name in set(lang):
-            if (own := lang == name)[y == 1].sum() >= 20:
-                thresholds[name] = best_threshold(logits[own], y[own], w[own])
-    return ToxicityModel(network, languages, thresholds)
+    network = train(texts, np.array([r.label for r in rows], float), np.ones(len(rows)))
+
+    @arrow_udf("lang string, bin int")
+    def placed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            names, _ = languages.predict(texts.to_pylist())
+            logits = np.array([network.logit(network.codes(h)) for h in word_hashes(texts)])
+            bins = np.clip(np.floor((logits + LIMIT) * STEPS), 0, BINS - 1).astype(np.int32)
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(bins)], ["lang", "bin"])
+
+    fitted = docs.sparkSession.createDataFrame([(r.doc_id,) for r in rows], docs.select("doc_id").schema)
+    others = docs.select("doc_id", "text").join(labels.join(F.broadcast(fitted), "doc_id", "left_anti"), "doc_id")
+    found = others.select("label", placed("text").alias("at")).groupBy("label", "at.lang", "at.bin").count()
+    counts: dict[str, np.ndarray] = {}
+    for r in found.collect():
+        counts.setdefault(r["lang"], np.zeros((2, BINS)))[int(r["label"]), r["bin"]] += r["count"]
+    return ToxicityModel(network, languages, language_thresholds(counts, shares))
 
 
 def toxicity_of(text: Column | str, docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> Column:
     """The toxicity score of a text; toxic from ``THRESHOLD`` on.
 
     ``docs(doc_id, text, lang)`` and ``labels(doc_id, label)`` give what is
-    learned from, at most ``per_label`` documents of each label.  Scores depend
-    on the text alone.  Null and empty texts are scored as texts without words.
+    learned from; ``per_label`` bounds what the network is fitted on.  Scores
+    depend on the text alone.  Null and empty texts are scored as texts without words.
     """
-    shares = {r["label"]: r["count"] for r in labels.dropna().groupBy("label").count().collect()}
-    model = fit(labelled_sample(docs, labels, per_label), shares)
+    model = fit(docs, labels, per_label)
 
     @arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

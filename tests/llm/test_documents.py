@@ -142,6 +142,31 @@ def test_held_out_accuracy(spark, scorer):
     assert np.mean([(r.score >= 0.5) == r.label for r in known]) > 0.95
 
 
+def test_every_language_has_its_own_threshold(spark):
+    """Made-up texts; German has few toxic ones, and the network sees only some documents."""
+    docs = _labelled(spark).filter("label IS NOT NULL")
+    few = docs.filter("doc_id < 60").selectExpr(
+        "doc_id + 1000 AS doc_id", "concat('der hund und die katze gingen ', text) AS text", "'de' AS lang", "label"
+    )
+    docs = docs.union(few)
+    model = toxicity.fit(docs, docs.select("doc_id", "label"), per_label=60)
+    assert set(model.thresholds) == {"", "en", "de"}
+
+
+def test_thresholds_follow_the_texts_of_a_language():
+    def counts(clean, toxic, n):
+        out = np.zeros((2, toxicity.BINS))
+        out[0, clean], out[1, toxic] = n, n
+        return out
+
+    limits = toxicity.language_thresholds(
+        {"many": counts(900, 1000, 1000), "some": counts(1100, 1200, 200), "one": counts(1100, 1200, 1)}, {0: 1201, 1: 1201}
+    )
+    place = {name: (z + toxicity.LIMIT) * toxicity.STEPS for name, z in limits.items()}
+    assert 900 < place["many"] <= 1000 and 1100 < place["some"] <= 1200
+    assert 900 < place["one"] <= 1000 and 900 < place[""] <= 1000
+
+
 def test_languages(spark):
     en, de = "the cat and the dog went with them ", "der hund und die katze gingen mit ihnen "
     known = spark.createDataFrame([(en * 3, "en"), (de * 3, "de"), (None, "en"), (en, None)], "text string, lang string")
