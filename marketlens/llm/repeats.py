@@ -5,7 +5,9 @@ short substrings, their anchor.  Documents are cut into overlapping stretches
 of equal anchor.  Anchors alone are compared first; then the stretches whose
 anchor stands in several documents are shuffled by it, so equal strings meet in
 one task.  There they form a run-length Burrows-Wheeler index, and their
-matching statistics tell which strings an earlier document has.
+matching statistics tell which strings an earlier document has.  Stretches of
+an anchor that very many texts have would crowd one task: their strings are
+dealt one by one, by hash, and joined with the first document that has each.
 """
 
 from __future__ import annotations
@@ -25,8 +27,10 @@ from marketlens.llm.run_index import RunIndex
 from marketlens.llm.texts import blocks_of, byte_values, bytes_of, lists, run_hashes
 
 LENGTH = 50
-#: Stretches that one index holds, unless one anchor has more.
+#: Stretches that one index holds, up to one anchor more.
 _INDEXED = 8_000
+#: Stretches of one anchor that meet in one task; with more, their strings are dealt one by one.
+_CROWDED = 8_000
 #: Bytes of text that are cut up at a time; each needs about 100 bytes of memory.
 _CUT_BYTES = 1 << 19
 
@@ -99,24 +103,32 @@ def _list_anchors(length: int, parts: int):
     return anchors_of
 
 
-def _share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document, its anchors that another document has too."""
-    rows = [(b["anchors"].flatten().to_numpy(), b["ids"].flatten().to_numpy()) for b in batches]
-    if not sum(len(a) for a, _ in rows):
-        return
-    anchors, ids = (np.concatenate(c) for c in zip(*rows, strict=True))
-    order = np.lexsort((ids, anchors))
-    anchors, ids = anchors[order], ids[order]
-    heads = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
-    sizes = np.diff(np.append(heads, len(ids)))
-    kept = np.repeat(ids[heads] != ids[heads + sizes - 1], sizes)
-    kept[1:] &= (anchors[1:] != anchors[:-1]) | (ids[1:] != ids[:-1])
-    anchors, ids = anchors[kept], ids[kept]
-    order = np.argsort(ids, kind="stable")
-    known, at = np.unique(ids[order], return_index=True)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(known), lists(anchors[order], np.append(at, len(ids)), pa.int32())], ["doc_id", "anchors"]
-    )
+def _share(most: int):
+    """For each document, its anchors that another document has too.
+
+    An anchor ``a`` of more than ``most`` stretches is given as ``-1 - a``.
+    """
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [(b["anchors"].flatten().to_numpy(), b["ids"].flatten().to_numpy()) for b in batches]
+        if not sum(len(a) for a, _ in rows):
+            return
+        anchors, ids = (np.concatenate(c) for c in zip(*rows, strict=True))
+        order = np.lexsort((ids, anchors))
+        anchors, ids = anchors[order], ids[order]
+        heads = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+        sizes = np.diff(np.append(heads, len(ids)))
+        kept = np.repeat(ids[heads] != ids[heads + sizes - 1], sizes)
+        kept[1:] &= (anchors[1:] != anchors[:-1]) | (ids[1:] != ids[:-1])
+        anchors = np.where(np.repeat(sizes > most, sizes), -1 - anchors, anchors)
+        anchors, ids = anchors[kept], ids[kept]
+        order = np.argsort(ids, kind="stable")
+        known, at = np.unique(ids[order], return_index=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(known), lists(anchors[order], np.append(at, len(ids)), pa.int32())], ["doc_id", "anchors"]
+        )
+
+    return share
 
 
 def _cut_up(length: int):
@@ -149,6 +161,40 @@ def _cut_up(length: int):
     return cut
 
 
+def _single_strings(length: int):
+    """Two hashes and the place of every string whose anchor is crowded."""
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shared = batch["shared"].fill_null([])
+            row = np.repeat(np.arange(len(shared)), pc.list_value_length(shared).to_numpy())
+            anchor = shared.flatten().to_numpy().astype(np.int64)
+            row, anchor = row[anchor < 0], -1 - anchor[anchor < 0]
+            if not len(row):
+                continue
+            some, row = np.unique(row, return_inverse=True)
+            batch, wanted = batch.take(pa.array(some)), (row << 32) + anchor
+            for block, anchors, owner, text_start, starts, ends in _blocks(batch, length):
+                crowded = np.flatnonzero(np.isin((owner << 32) + anchors, wanted))
+                for a in range(0, len(crowded), _INDEXED):
+                    kept = crowded[a : a + _INDEXED]
+                    counts = ends[kept] - starts[kept] - length + 1
+                    turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                    at, rows = np.repeat(starts[kept], counts) + turn, pa.array(np.repeat(owner[kept], counts))
+                    hashes = [run_hashes(block, at, at + length, byte_values(lower=False, seed=k)) for k in (7, 8)]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            *(pa.array(h.view(np.int64)) for h in hashes),
+                            batch["doc_id"].take(rows),
+                            batch["print"].take(rows),
+                            pa.array((at - np.repeat(text_start[kept], counts)).astype(np.int32)),
+                        ],
+                        ["hash", "other_hash", "doc_id", "print", "start"],
+                    )
+
+    return single
+
+
 def _letters(texts: pa.Array) -> np.ndarray:
     """One text in each row as byte + 1, and 0 after its end."""
     sizes = pc.binary_length(texts).to_numpy()
@@ -220,18 +266,22 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     listed = named.mapInArrow(_list_anchors(length, parts), "part int, anchors array<int>, ids array<long>")
     shared = (
         listed.repartition(parts, "part")
-        .mapInArrow(_share, "doc_id long, anchors array<int>")
+        .mapInArrow(_share(_CROWDED), "doc_id long, anchors array<int>")
         .groupBy(F.col("doc_id").alias("_id"))
         .agg(F.flatten(F.collect_list("anchors")).alias("_shared"))
     )
     # All columns pass, so that this join and the caller's read one shuffle of ``docs``.
-    cut = (
-        docs.join(shared, F.col("doc_id") == F.col("_id"), "left")
-        .select("doc_id", F.hash("text").alias("print"), "text", F.col("_shared").alias("shared"), F.struct(*docs.columns))
-        .mapInArrow(_cut_up(length), "anchor int, doc_id long, print int, at int, stretch binary")
+    joined = docs.join(shared, F.col("doc_id") == F.col("_id"), "left").select(
+        "doc_id", F.hash("text").alias("print"), "text", F.col("_shared").alias("shared"), F.struct(*docs.columns)
     )
+    cut = joined.mapInArrow(_cut_up(length), "anchor int, doc_id long, print int, at int, stretch binary")
     met = cut.repartition(parts, "anchor").sortWithinPartitions("anchor")
     found = met.mapInArrow(_find(length), "doc_id long, print int, start int, end int")
+    keys = ["hash", "other_hash"]
+    single = joined.mapInArrow(_single_strings(length), "hash long, other_hash long, doc_id long, print int, start int")
+    firsts = single.groupBy(keys).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    later = single.join(firsts, keys).filter("doc_id > first")
+    found = found.union(later.select("doc_id", "print", "start", (F.col("start") + length).alias("end")))
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("print", "start", "end")).alias("spans"))
 
 

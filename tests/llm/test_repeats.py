@@ -5,6 +5,7 @@ import hashlib
 import numpy as np
 import pytest
 
+from marketlens.llm import repeats
 from marketlens.llm.repeats import remove_repeats, without_repeats
 from marketlens.llm.run_index import RunIndex
 
@@ -52,6 +53,12 @@ def test_every_repeated_string_is_found(spark):
     assert sorted(map(tuple, left.collect()), key=str) == _expected(rows, 50)
 
 
+@pytest.mark.parametrize("most", [0, 20])
+def test_strings_of_crowded_anchors_are_found(spark, monkeypatch, most):
+    monkeypatch.setattr(repeats, "_CROWDED", most)
+    test_every_repeated_string_is_found(spark)
+
+
 def test_copies_go_and_other_rows_stay(spark):
     rows = [(1, "one " * 20, "r"), (2, "one " * 20, "r"), (3, None, "r"), (4, "", "r"), (5, "é" * 60, "r"), (6, "xé" + "é" * 60, "r")]
     left = without_repeats(spark.createDataFrame(rows, SCHEMA))
