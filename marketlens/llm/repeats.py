@@ -280,7 +280,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     keys = ["hash", "other_hash"]
     single = joined.mapInArrow(_single_strings(length), "hash long, other_hash long, doc_id long, print int, start int")
     firsts = single.groupBy(keys).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    later = single.join(firsts, keys).filter("doc_id > first")
+    # Joined by one hash, so that Spark shuffles the first documents anew and can split or broadcast what is skewed.
+    firsts = firsts.toDF("_hash", "_other", "first", "last")
+    same = (F.col("hash") == F.col("_hash")) & (F.col("other_hash").bitwiseXOR(F.col("_other")) == 0)
+    later = single.join(firsts, same & (F.col("doc_id") > F.col("first")))
     found = found.union(later.select("doc_id", "print", "start", (F.col("start") + length).alias("end")))
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("print", "start", "end")).alias("spans"))
 
