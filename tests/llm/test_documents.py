@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+import corpus_pipeline
 from marketlens.llm import decontamination, language, pieces, quality, simhash, token_files, toxicity
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR")
@@ -187,6 +188,12 @@ def test_neighbours_do_not_change_a_language(monkeypatch):
     assert (language.profiles(texts) == alone).all()
 
 
+def test_lettered_texts_stay_if_no_language_is_known(spark):
+    rows = [(0, "the dog", None), (1, "12 !?", None), (2, None, None), (3, "東京", None), (4, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.in_a_language(spark, docs, "").collect()} == {0, 3}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert simhash.near_duplicates(none).count() == 0
