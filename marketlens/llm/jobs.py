@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import decontamination, language, pieces, quality, repeats, simhash, token_files, toxicity, url_filters, vector_search
+from marketlens.llm import conversation_trie, decontamination, language, pieces, quality, repeats, simhash, token_files, toxicity, url_filters, vector_search
 from marketlens.llm.url_filters import ALLOW, BLOCK, UrlRule
 from marketlens.session import new_work_dir
 from marketlens.sources.tables import table_path
@@ -135,3 +135,21 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     score = toxicity.toxicity_of("text", docs.select("doc_id", "text", "lang"), labels)
     found = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return found.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def conversation_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Beginnings that conversations share, after each took over its group's first turns.
+
+    Twenty neighbouring ids form a group.  Up to three first turns, as many as
+    the checksum of its id says, are those of the group's first conversation.
+    """
+    own = conversation_trie.turn_paths(_table(spark, base_dir, "conversations"))
+    group = F.col("conv_id") - F.col("conv_id") % 20
+    firsts = own.filter(F.col("conv_id") == group).select(
+        F.col("conv_id").alias("group"), F.slice("path", 1, 3).alias("head")
+    )
+    taken = (F.crc32(F.col("conv_id").cast("string")) % 4).cast("int")
+    head = F.coalesce(F.slice("head", F.lit(1), taken), F.slice("path", 1, 0))
+    rest = F.slice("path", taken + 1, F.size("path"))
+    rebuilt = own.withColumn("group", group).join(firsts, "group", "left").select("conv_id", F.concat(head, rest).alias("path"))
+    return conversation_trie.shared_prefixes(rebuilt)
