@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import conversation_trie, decontamination, language, pieces, quality, repeats, simhash, token_files, toxicity, url_filters, vector_search
+from marketlens.llm import conversation_trie, decontamination, hard_negatives, language, pieces, quality, repeats, simhash, token_files, toxicity, url_filters, vector_search
 from marketlens.llm.url_filters import ALLOW, BLOCK, UrlRule
 from marketlens.session import new_work_dir
 from marketlens.sources.tables import table_path
@@ -104,18 +104,20 @@ def piece_digests(docs: DataFrame) -> DataFrame:
     )
 
 
-def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 20 best inner products of every twentieth vector, in 64ths.
+def _rounded_vectors(spark: SparkSession, base_dir: str, steps: int) -> DataFrame:
+    """``embeddings`` with ``vector``: whole multiples of one part in ``steps``.
 
-    Vectors that are null or hold null or non-finite components take no part.
+    Vectors that are null or hold null or non-finite components are left out.
     """
     x = F.col("embedding").cast("array<double>")
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    rounded = (
-        _table(spark, base_dir, "embeddings")
-        .filter(F.col("embedding").isNotNull() & finite)
-        .select("vec_id", F.transform(x, lambda v: F.floor(v * 64).cast("int")).alias("vector"))
-    )
+    rows = _table(spark, base_dir, "embeddings").filter(F.col("embedding").isNotNull() & finite)
+    return rows.withColumn("vector", F.transform(x, lambda v: F.floor(v * steps)))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 best inner products of every twentieth vector, in 64ths."""
+    rounded = _rounded_vectors(spark, base_dir, 64).select("vec_id", F.col("vector").cast("array<int>"))
     return vector_search.top_inner_products(rounded, rounded.filter(F.col("vec_id") % 20 == 0))
 
 
@@ -153,3 +155,14 @@ def conversation_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
     rest = F.slice("path", taken + 1, F.size("path"))
     rebuilt = own.withColumn("group", group).join(firsts, "group", "left").select("conv_id", F.concat(head, rest).alias("path"))
     return conversation_trie.shared_prefixes(rebuilt)
+
+
+def embedding_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, in 256ths.
+
+    Every seventh vector counts under the next label, so that negatives are
+    also mined against labels that are wrong now and then.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _rounded_vectors(spark, base_dir, 256).withColumn("label", moved)
+    return hard_negatives.hard_negatives(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
