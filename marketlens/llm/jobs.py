@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import conversation_trie, decontamination, hard_negatives, language, pieces, quality, repeats, simhash, token_files, toxicity, url_filters, vector_search
+from marketlens.llm import conversation_trie, decontamination, hard_negatives, language, pieces, quality, repeats, shingle_join, simhash, token_files, toxicity, url_filters, vector_search
 from marketlens.llm.url_filters import ALLOW, BLOCK, UrlRule
 from marketlens.session import new_work_dir
 from marketlens.sources.tables import table_path
@@ -166,3 +166,8 @@ def embedding_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vectors = _rounded_vectors(spark, base_dir, 256).withColumn("label", moved)
     return hard_negatives.hard_negatives(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
+
+
+def overlapping_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that have nine tenths of their three-word shingles in common."""
+    return shingle_join.similar_documents(_table(spark, base_dir, "documents"), words=3, percent=90)
