@@ -274,8 +274,9 @@ def similar_documents(
     docs = docs.filter(F.col("doc_id").isNotNull())
     marked = _marked(docs, words, percent).checkpoint()
     keys = marked.select("doc_id", F.explode("keys").alias("key"))
-    before = F.lag("doc_id").over(Window.partitionBy("key").orderBy("doc_id"))
-    near = keys.select(before.alias("a"), F.col("doc_id").alias("b")).filter("a <> b")
+    # Read in order, so that a key which very many documents have is never held whole.
+    first = F.first("doc_id").over(Window.partitionBy("key").orderBy("doc_id"))
+    near = keys.select(first.alias("a"), F.col("doc_id").alias("b")).filter("a <> b")
     near = near.union(marked.select(F.explode("near"), "doc_id")).distinct()
     families = connected_components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 
