@@ -10,17 +10,23 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.texts import blocks_of, bytes_of, gather
+from marketlens.llm.texts import blocks_of, byte_values, bytes_of, run_hashes, runs
 
-#: Token encodings of distinct words that a task keeps.
-_KNOWN_WORDS = 1 << 20
+#: Token ids of distinct words that a task keeps.
+_KNOWN_IDS = 1 << 22
+#: Ids that are packed at once; they fill whole bytes at any width.
+_PACKED = 1 << 16
+_BYTES = np.arange(256)
+#: Words end at blanks and line ends.
+_IN_WORD, _STOP = ~np.isin(_BYTES, [10, 32]), np.isin(_BYTES, [44, 46])
+_LETTER = (_BYTES | 32 >= 97) & (_BYTES | 32 <= 122)
 
 _BLOCKS = (
     "part int, block int, part_start long, width int, n_tokens long, doc_ids array<long>, sizes array<long>, packed binary"
@@ -29,8 +35,11 @@ _BLOCKS = (
 
 def pack(ids: np.ndarray, width: int) -> bytes:
     """``width`` bits for each id, lowest bit first, in whole bytes."""
-    bits = (ids.astype(np.uint64)[:, None] >> np.arange(width, dtype=np.uint64)).astype(np.uint8) & 1
-    return np.packbits(bits, bitorder="little").tobytes()
+    packed = []
+    for at in range(0, len(ids), _PACKED):
+        bits = np.unpackbits(ids[at : at + _PACKED].astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little")
+        packed.append(np.packbits(bits, bitorder="little").tobytes())
+    return b"".join(packed)
 
 
 def unpack(packed: bytes, width: int, first: int, last: int) -> np.ndarray:
@@ -45,30 +54,63 @@ class WordEncoder:
     """A tokenizer whose words are encoded once each.
 
     The tokenizer must treat white space as a border that no token crosses.
+    Where it also ends words at a full stop or comma, or ignores case, those
+    variants count as one word.  Known words are kept as hashes with their ids in one array, at some 30
+    bytes a word, and forgotten when there are ``_KNOWN_IDS`` ids.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, list[int]] = {}
+        before = self.tokenizer.pre_tokenizer
+        self.stops = before is not None and all(len(before.pre_tokenize_str(f"a{c}a")) == 3 for c in ".,")
+        normal = self.tokenizer.normalizer
+        self.values = byte_values(lower=normal is not None and normal.normalize_str("AZ") == "az")
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
+        self.starts = self.sizes = np.empty(0, np.int64)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Add words that aren't known yet; ``words`` has the text of each hash."""
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.array(list(map(len, found)))
+        starts = len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.concatenate([self.ids, *found])
+        known = np.concatenate([self.words, hashes])
+        order = np.argsort(known, kind="stable")
+        self.words = known[order]
+        self.starts = np.concatenate([self.starts, starts])[order]
+        self.sizes = np.concatenate([self.sizes, sizes])[order]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the ``n + 1`` offsets of the texts in them."""
-        lines = pc.replace_substring(texts.fill_null(""), "\n", " ")
-        words = pc.split_pattern(lines, " ")
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.known) > _KNOWN_WORDS:
-            self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (e.ids for e in found), strict=True))
-        rows = [self.known[w] for w in distinct]
-        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-        flat = np.fromiter((i for row in rows for i in row), np.uint32, int(sizes.sum()))
-        at, offsets = gather(coded.indices.to_numpy(), sizes)
-        return flat[at], offsets[np.asarray(words.offsets) - words.offsets[0].as_py()]
+        data, offsets = bytes_of(texts)
+        borders = offsets
+        if self.stops:
+            borders = np.append(offsets, np.flatnonzero(_LETTER[data[:-1]] & _STOP[data[1:]]) + 1)
+        starts, ends = runs(_IN_WORD[data], borders)
+        hashes, first, codes = np.unique(run_hashes(data, starts, ends, self.values), return_index=True, return_inverse=True)
+        if len(self.ids) > _KNOWN_IDS:
+            self._forget()
+        new = np.flatnonzero(~np.isin(hashes, self.words, assume_unique=True))
+        if len(new):
+            raw = data.tobytes()
+            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
+            self._learn(hashes[new], [raw[a:b].decode() for a, b in spans])
+        rows = np.searchsorted(self.words, hashes)[codes]
+        sizes = self.sizes[rows]
+        at = np.append(0, np.cumsum(sizes))
+        flat = self.ids[np.repeat(self.starts[rows] - at[:-1], sizes) + np.arange(at[-1])]
+        return flat, at[np.searchsorted(starts, offsets)]
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that words stay known."""
+    return WordEncoder(definition)
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int) -> None:
@@ -83,7 +125,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int) -> Non
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, part, block, start = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0, 0
+        encoder, part, block, start = _encoder(tokenizer), TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             ids, texts = batch.column("doc_id"), batch.column("text")
             for low, high in blocks_of(bytes_of(texts)[1]):
