@@ -96,11 +96,11 @@ def piece_digests(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_tokens, ids_sha256, decoded_sha256)`` of ``docs(doc_id, text)``."""
     with open(_tokenizer_file("piece_bpe_32k.model"), "rb") as f:
         model = f.read()
-    return pieces.encode_pieces(docs, model).select(
+    return pieces.encode_pieces(docs, model, decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode_pieces("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -134,8 +134,8 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """A toxicity score for every document; a third is held out of learning."""
     docs, held_out = _table(spark, base_dir, "documents"), _fold(3) == 1
     labels = _table(spark, base_dir, "labels").filter(~held_out).select("doc_id", F.col("toxic").alias("label"))
-    score = toxicity.toxicity_of("text", docs.select("doc_id", "text", "lang"), labels)
-    found = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    scores = toxicity.toxicity_scores(docs.select("doc_id", "text", "lang"), labels)
+    found = scores.select("doc_id", held_out.alias("held_out"), "score")
     return found.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 
 

@@ -8,8 +8,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.functions import arrow_udf
+from pyspark.sql import DataFrame
 
 from marketlens.llm.texts import blocks_of, bytes_of, gather, lists
 
@@ -183,39 +182,30 @@ class PieceEncoder:
         return ids, *spans, ends + np.arange(len(ends))
 
 
-def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, decode: bool = False) -> DataFrame:
     """``(doc_id, ids, starts, ends)``: the pieces of every text.
 
     ``model`` is the content of a SentencePiece model file.  ``ids`` are those
     of the library with an end id; piece ``k`` comes from the source bytes
     ``starts[k]`` to ``ends[k]``.  A null or empty text has the end id only.
+    With ``decode``, the column ``decoded`` has the text that the library makes
+    of the ids again.
     """
+    columns = ["ids array<int>", "starts array<int>", "ends array<int>", *["decoded string"] * decode]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model)
+        from sentencepiece import SentencePieceProcessor
+
+        encoder, library = PieceEncoder(model), SentencePieceProcessor(model_proto=model)
         for batch in batches:
             ids, texts = batch.columns
             for low, high in blocks_of(bytes_of(texts)[1]):
-                *columns, at = encoder.encode(texts.slice(low, high - low))
-                yield pa.RecordBatch.from_arrays(
-                    [ids.slice(low, high - low), *(lists(c, at, pa.int32()) for c in columns)],
-                    ["doc_id", "ids", "starts", "ends"],
-                )
-
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, starts array<int>, ends array<int>"
+                *found, at = encoder.encode(texts.slice(low, high - low))
+                row = [ids.slice(low, high - low), *(lists(c, at, pa.int32()) for c in found)]
+                if decode:
+                    decoded = (library.decode(found[0][a:b].tolist()) for a, b in zip(at, at[1:], strict=False))
+                    row.append(pa.array(decoded, pa.string()))
+                yield pa.RecordBatch.from_arrays(row, ["doc_id", *(c.split()[0] for c in columns)])
+
+    schema = ", ".join([f"doc_id {docs.schema['doc_id'].dataType.simpleString()}", *columns])
     return docs.select("doc_id", "text").mapInArrow(encode, schema)
-
-
-def decode_pieces(ids: Column | str, model: bytes) -> Column:
-    """The text that the library decodes from an array of ids."""
-
-    @arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        from sentencepiece import SentencePieceProcessor
-
-        library = SentencePieceProcessor(model_proto=model)
-        for rows in batches:
-            flat, at = rows.flatten().to_numpy(), np.append(0, np.cumsum(pc.list_value_length(rows).to_numpy()))
-            yield pa.array([library.decode(flat[a:b].tolist()) for a, b in zip(at, at[1:], strict=False)], pa.string())
-
-    return decode(ids)

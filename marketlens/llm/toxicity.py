@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -24,6 +24,8 @@ from marketlens.llm.texts import blocks_of, bytes_of, words_of
 WIDTHS, FILTERS, DIMENSIONS = (1, 2, 3), 8, 16
 #: Labelled documents that the network is fitted on, for each label.
 PER_LABEL = 4000
+#: Bytes of text in the longest of them.
+LONGEST = 1 << 15
 #: Documents of the sample that a word must stand in to get a vector.
 LEAST_DOCUMENTS = 3
 #: The score that a text at its language's threshold gets.
@@ -172,27 +174,24 @@ def language_thresholds(counts: dict[str, np.ndarray], shares: dict[int, int]) -
 
 @dataclass
 class ToxicityModel:
-    """The network, the languages it can tell, and each language's threshold."""
+    """The network, the languages it can tell, and the documents it was fitted on."""
 
     network: WordFilters
     languages: LanguageModel
-    thresholds: dict[str, float]
+    fitted: list[int]
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """Scores from 0 to 1; a text at its language's threshold has ``THRESHOLD``."""
+    def place(self, texts: pa.Array) -> pa.Array:
+        """Each text's language and log odds, before any threshold."""
         names, _ = self.languages.predict(texts.to_pylist())
-        limits = np.array([self.thresholds.get(n, self.thresholds[""]) for n in names])
-        logits = np.array([self.network.logit(self.network.codes(h)) for h in word_hashes(texts)])
-        z = logits - limits + np.log(THRESHOLD / (1 - THRESHOLD))
-        return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+        logits = [self.network.logit(self.network.codes(h)) for h in word_hashes(texts)]
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(logits, pa.float64())], ["lang", "logit"])
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> ToxicityModel:
     """A model from ``docs(doc_id, text, lang)`` and ``labels(doc_id, label)``.
 
-    The network is fitted on at most ``per_label`` documents of each label,
-    and never on a fixed fifth of all.  Every other labelled document, however
-    many there are, is scored to set the thresholds.
+    It is fitted on at most ``per_label`` documents of each label, of up to
+    ``LONGEST`` bytes each, and never on a fixed fifth of all.
     """
 
     @arrow_udf("binary")
@@ -200,44 +199,52 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> Toxic
         for texts in batches:
             yield pa.array([h.tobytes() for h in word_hashes(texts)], pa.binary())
 
-    labels = labels.select("doc_id", "label").dropna()
-    shares = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
     aside = F.pmod(F.xxhash64("doc_id", F.lit("threshold")), F.lit(5)) == 0
     sample = labelled_sample(docs, labels.filter(~aside), per_label)
+    sample = sample.filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= LONGEST)
     languages = learn_languages(sample)
     rows = sorted(sample.select("doc_id", "label", hashes("text").alias("words")).collect(), key=lambda r: r.doc_id)
     texts = [np.frombuffer(r.words, np.uint64) for r in rows]
     network = train(texts, np.array([r.label for r in rows], float), np.ones(len(rows)))
+    return ToxicityModel(network, languages, [r.doc_id for r in rows])
 
-    @arrow_udf("lang string, bin int")
-    def placed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            names, _ = languages.predict(texts.to_pylist())
-            logits = np.array([network.logit(network.codes(h)) for h in word_hashes(texts)])
-            bins = np.clip(np.floor((logits + LIMIT) * STEPS), 0, BINS - 1).astype(np.int32)
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(bins)], ["lang", "bin"])
-
-    fitted = docs.sparkSession.createDataFrame([(r.doc_id,) for r in rows], docs.select("doc_id").schema)
-    others = docs.select("doc_id", "text").join(labels.join(F.broadcast(fitted), "doc_id", "left_anti"), "doc_id")
-    found = others.select("label", placed("text").alias("at")).groupBy("label", "at.lang", "at.bin").count()
+
+def thresholds_from(placed: DataFrame, labels: DataFrame, fitted: list[int]) -> dict[str, float]:
+    """Each language's threshold from ``placed(doc_id, lang, logit)``.
+
+    All labelled documents count but those that the network was ``fitted`` on.
+    """
+    shares = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
+    known = placed.sparkSession.createDataFrame([(d,) for d in fitted], placed.select("doc_id").schema)
+    step = F.floor((F.col("logit") + LIMIT) * STEPS)
+    others = placed.join(labels.join(F.broadcast(known), "doc_id", "left_anti"), "doc_id")
+    found = others.groupBy("label", "lang", F.greatest(F.lit(0), F.least(F.lit(BINS - 1), step)).alias("bin")).count()
     counts: dict[str, np.ndarray] = {}
     for r in found.collect():
         counts.setdefault(r["lang"], np.zeros((2, BINS)))[int(r["label"]), r["bin"]] += r["count"]
-    return ToxicityModel(network, languages, language_thresholds(counts, shares))
+    return language_thresholds(counts, shares)
 
 
-def toxicity_of(text: Column | str, docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> Column:
-    """The toxicity score of a text; toxic from ``THRESHOLD`` on.
+def toxicity_scores(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> DataFrame:
+    """``(doc_id, score)``: how toxic each text is; toxic from ``THRESHOLD`` on.
 
     ``docs(doc_id, text, lang)`` and ``labels(doc_id, label)`` give what is
     learned from; ``per_label`` bounds what the network is fitted on.  Scores
-    depend on the text alone.  Null and empty texts are scored as texts without words.
+    depend on the text alone: each is read once, for its language and log odds,
+    and that narrow table gives both the thresholds and the scores.  A text at
+    its language's threshold has the score ``THRESHOLD``.  Null and empty texts
+    are scored as texts without words, and labels with a null don't count.
     """
+    labels = labels.select("doc_id", "label").dropna()
     model = fit(docs, labels, per_label)
 
-    @arrow_udf("double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array(model.scores(texts), pa.float64())
+    @arrow_udf("lang string, logit double")
+    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(model.place, batches)
 
-    return score(text)
+    placed = docs.select("doc_id", place("text").alias("at")).select("doc_id", "at.lang", "at.logit").checkpoint()
+    limits = thresholds_from(placed, labels, model.fitted)
+    names = F.create_map(*(F.lit(v) for pair in limits.items() for v in pair))
+    limit = F.coalesce(F.try_element_at(names, F.col("lang")), F.lit(limits[""]))
+    odds = F.col("logit") - limit + float(np.log(THRESHOLD / (1 - THRESHOLD)))
+    return placed.select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"))

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql.functions import arrow_udf
 
 import corpus_pipeline
 from marketlens.llm import decontamination, language, pieces, quality, simhash, token_files, toxicity
@@ -34,8 +35,8 @@ def test_pieces_equal_the_library(docs):
     with open(f"{TOKENIZERS}/piece_bpe_32k.model", "rb") as f:
         model = f.read()
     library = SentencePieceProcessor(model_proto=model)
-    found = pieces.encode_pieces(docs, model)
-    for row in found.withColumn("decoded", pieces.decode_pieces("ids", model)).collect():
+    found = pieces.encode_pieces(docs, model, decode=True)
+    for row in found.collect():
         text = TEXTS[row.doc_id] or ""
         ids = library.encode(text, add_eos=True)
         assert row.ids == ids and row.decoded == library.decode(ids)
@@ -133,11 +134,15 @@ def _labelled(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, label int")
 
 
-@pytest.mark.parametrize("scorer", [quality.quality_of, toxicity.toxicity_of])
+def _quality(docs, labels):
+    return docs.select("doc_id", quality.quality_of("text", docs, labels).alias("score"))
+
+
+@pytest.mark.parametrize("scorer", [_quality, toxicity.toxicity_scores])
 def test_held_out_accuracy(spark, scorer):
     docs = _labelled(spark)
     labels = docs.filter("doc_id % 3 != 1").select("doc_id", "label")
-    rows = docs.withColumn("score", scorer("text", docs, labels)).filter("doc_id % 3 = 1 OR label IS NULL").collect()
+    rows = docs.join(scorer(docs, labels), "doc_id").filter("doc_id % 3 = 1 OR label IS NULL").collect()
     assert all(0 <= r.score <= 1 for r in rows)
     known = [r for r in rows if r.label is not None]
     assert np.mean([(r.score >= 0.5) == r.label for r in known]) > 0.95
@@ -150,8 +155,11 @@ def test_every_language_has_its_own_threshold(spark):
         "doc_id + 1000 AS doc_id", "concat('der hund und die katze gingen ', text) AS text", "'de' AS lang", "label"
     )
     docs = docs.union(few)
-    model = toxicity.fit(docs, docs.select("doc_id", "label"), per_label=60)
-    assert set(model.thresholds) == {"", "en", "de"}
+    labels = docs.select("doc_id", "label")
+    model = toxicity.fit(docs, labels, per_label=60)
+    place = arrow_udf(model.place, "lang string, logit double")
+    placed = docs.select("doc_id", place("text").alias("at")).select("doc_id", "at.*")
+    assert set(toxicity.thresholds_from(placed, labels, model.fitted)) == {"", "en", "de"}
 
 
 def test_thresholds_follow_the_texts_of_a_language():
