@@ -28,6 +28,7 @@ from marketlens.functions.rates import (
     round2,
 )
 from marketlens.operators import sqltext
+from marketlens.operators.grouping import counts_and_percentiles
 from marketlens.sources.tables import dimension
 
 DAILY_KEYS = ["csid", "collection_set", "carrier", "test_type_id", "loc_day"]
@@ -60,7 +61,21 @@ def daily_metrics(rep: DataFrame) -> DataFrame:
     Percentiles are exact with linear interpolation (the median of 1, 2, 3,
     10 is 2.5), rounded to 2 places, NULL without values.
     """
-    return _daily(rep, lambda c, p: round2(percentile(c, p)))
+    counts = {
+        "n_grp": F.lit(True),
+        "_acc": flags.is_true(flags.ACCESS),
+        "_with_acc": F.col(flags.ACCESS).isNotNull(),
+        "_task": flags.is_true(flags.TASK),
+        "_with_task": F.col(flags.TASK).isNotNull(),
+    }
+    speeds = {name: (F.col(source), p) for name, source, p in SPEED_COLUMNS}
+    return counts_and_percentiles(rep, DAILY_KEYS, counts, speeds).select(
+        *DAILY_KEYS,
+        "n_grp",
+        pct("_acc", "_with_acc").alias("acc"),
+        pct("_task", "_with_task").alias("task"),
+        *[round2(name).alias(name) for name in speeds],
+    )
 
 
 DAILY_METRICS_SQL = f"""
