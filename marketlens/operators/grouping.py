@@ -43,50 +43,39 @@ def counts_and_percentiles(
     of the ``n`` non-NULL values, and NULL without values.  NULL keys form
     groups of their own.  The rows are read once.
     """
-    slots = [F.when(c, F.struct(F.lit(i).alias("slot"), F.lit(None).cast("double").alias("value"))) for i, c in enumerate(counts.values())]
-    # Every group has a row here, even if nothing is counted in it.
-    slots.append(F.struct(F.lit(-1).alias("slot"), F.lit(None).cast("double").alias("value")))
-    first = len(counts)
-    slots += [
-        F.when(v.isNotNull(), F.struct(F.lit(i).alias("slot"), v.cast("double").alias("value")))
-        for i, (v, _) in enumerate(percentiles.values(), first)
+    listed_under = lambda slot, value: F.struct(F.lit(slot).alias("slot"), value.cast("double").alias("value"))
+    first, none = len(counts), F.lit(None)
+    slots = [
+        listed_under(-1, none),  # every group has a row, even if nothing is counted in it
+        *(F.when(condition, listed_under(i, none)) for i, condition in enumerate(counts.values())),
+        *(F.when(v.isNotNull(), listed_under(i, v)) for i, (v, _) in enumerate(percentiles.values(), first)),
     ]
     listed = rows.select(F.struct(*keys).alias("key"), F.explode(F.array_compact(F.array(*slots))).alias("at"))
+    # Both uses of this table are free of filters that Spark could move into it,
+    # so that it is computed once.
     cells = (
-        listed.groupBy("key", F.col("at.slot").alias("slot"), F.col("at.value").alias("value"))
+        listed.groupBy("key", F.coalesce("at.slot", F.lit(-1)).alias("slot"), F.col("at.value").alias("value"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("range", value_range(F.col("value")))
+        .withColumn("range", F.coalesce(value_range(F.col("value")), F.lit(0)))
     )
-    ranges = cells.groupBy("key", "slot", "range").agg(F.sum("n").alias("n"))
-    results = [F.coalesce(F.max(F.when(F.col("slot") == i, F.col("n"))), F.lit(0)).alias(name) for i, name in enumerate(counts)]
-    named = [F.col(f"key.{k}").alias(k) for k in keys]
-    if not percentiles:
-        return ranges.groupBy("key").agg(*results).select(*named, *counts)
-
     group = Window.partitionBy("key", "slot")
-    share = F.element_at(F.array(*(F.lit(float(p)) for _, p in percentiles.values())), F.col("slot") - first + 1)
+    shares = F.array(F.lit(0.0), *(F.lit(float(p)) for _, p in percentiles.values()))
+    share = F.get(shares, F.greatest(F.lit(0), F.col("slot") - (first - 1)))
     placed = (
-        ranges.filter(F.col("slot") >= first)
-        .withColumn("before", F.sum("n").over(group.orderBy("range")) - F.col("n"))
-        .withColumn("place", share * (F.sum("n").over(group) - 1))
-        .filter((F.col("before") <= F.ceil("place")) & (F.floor("place") < F.col("before") + F.col("n")))
-        .select("key", "slot", "range", "before", "place")
+        cells.groupBy("key", "slot", "range")
+        .agg(F.sum("n").alias("total"))
+        .withColumn("before", F.sum("total").over(group.orderBy("range")) - F.col("total"))
+        .withColumn("place", share * (F.sum("total").over(group) - 1))
+        .filter((F.col("before") <= F.ceil("place")) & (F.floor("place") < F.col("before") + F.col("total")))
     )
     upto = F.col("before") + F.sum("n").over(Window.partitionBy("key", "slot", "range").orderBy("value"))
-    near = cells.join(placed, ["key", "slot", "range"]).withColumn("upto", upto).select(
-        "key",
-        "slot",
-        F.lit(None).cast("long").alias("n"),
-        "place",
-        F.when(F.col("upto") > F.floor("place"), F.col("value")).alias("low"),
-        F.when(F.col("upto") > F.ceil("place"), F.col("value")).alias("high"),
-    )
-    empty = F.lit(None).cast("double")
-    counted = ranges.filter(F.col("slot") < first).select(
-        "key", "slot", "n", empty.alias("place"), empty.alias("low"), empty.alias("high")
-    )
+    near = cells.join(placed, ["key", "slot", "range"]).withColumn("upto", upto)
+    results = [F.coalesce(F.max(F.when(F.col("slot") == i, F.col("total"))), F.lit(0)).alias(name) for i, name in enumerate(counts)]
     for i, name in enumerate(percentiles, first):
-        place, low, high = (F.min(F.when(F.col("slot") == i, F.col(c))) for c in ("place", "low", "high"))
+        own = F.col("slot") == i
+        place = F.min(F.when(own, F.col("place")))
+        low = F.min(F.when(own & (F.col("upto") > F.floor("place")), F.col("value")))
+        high = F.min(F.when(own & (F.col("upto") > F.ceil("place")), F.col("value")))
         between = (F.ceil(place) - place) * low + (place - F.floor(place)) * high
-        results.append(F.when(low == high, low).when(F.floor(place) == place, low).otherwise(between).alias(name))
-    return counted.union(near).groupBy("key").agg(*results).select(*named, *counts, *percentiles)
+        results.append(F.when((low == high) | (F.floor(place) == place), low).otherwise(between).alias(name))
+    return near.groupBy("key").agg(*results).select(*(F.col(f"key.{k}").alias(k) for k in keys), *counts, *percentiles)

@@ -69,6 +69,7 @@ class ReviewInputs:
         (
             clustered(self.tests, "collection_set_id", "test_id")
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")  # a rerun keeps no earlier test
             .partitionBy("collection_set_id")
             .parquet(path)
         )

@@ -52,7 +52,7 @@ def read_state(spark: SparkSession, out_dir: str) -> list:
 
 
 def _record(spark: SparkSession, out_dir: str, batch_no: int, phase: str, high, sets) -> None:
-    row = (batch_no, phase, high, [int(s) for s in sets])
+    row = (batch_no, phase, high, [None if s is None else int(s) for s in sets])
     spark.createDataFrame([row], STATE_SCHEMA).coalesce(1).write.mode("append").parquet(
         os.path.join(out_dir, STATE)
     )
@@ -96,14 +96,14 @@ def refresh_review(spark: SparkSession, tables: Tables, out_dir: str) -> DataFra
     changed = set(store.affected_sets(spark, new, store_dir))
     for r in pending:
         changed |= set(r.sets or [])
-    _record(spark, out_dir, batch_no, "started", high, sorted(changed))
-    store.merge_uploads(spark, new, tables.collection_sets, store_dir, sorted(changed))
+    _record(spark, out_dir, batch_no, "started", high, store.in_order(changed))
+    store.merge_uploads(spark, new, tables.collection_sets, store_dir, store.in_order(changed))
 
     pairs = prepare.previous_collection_set(tables.collection_sets, tables.comp_overrides)
-    if last is None and not pending:
+    if last is None:  # nothing is committed yet: also after a stop in the first batch
         touched_df = pairs.select("csid")
     else:
-        ids = sorted(changed)
+        ids = [s for s in changed if s is not None]
         touched_df = pairs.filter(F.col("csid").isin(ids) | F.col("comp").isin(ids)).select("csid")
     touched = sorted(r[0] for r in touched_df.distinct().collect())
 
@@ -116,7 +116,7 @@ def refresh_review(spark: SparkSession, tables: Tables, out_dir: str) -> DataFra
     )
     ri = ReviewInputs.from_frames(spark, stored)
     ri._tests = stored.field_tests  # the store holds one row per test already
-    if last is None and not pending:
+    if last is None:
         review.write_review(ri, out_dir, None)
     elif touched:
         review.write_review(ri, out_dir, touched)

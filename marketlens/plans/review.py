@@ -18,7 +18,6 @@ import os
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,9 +87,8 @@ def build_review_reports(
     """Every report of the daily review, each with a leading ``review_csid``."""
     sets = _review_sets(ri, review_ids)
     rin = _restrict(ri, review_ids)
-    # Every report starts from the enriched tests; keep them for the run so
-    # the joins to the dimensions and the local-day computation happen once.
-    rin.__dict__["enriched"] = rin.enriched.persist(StorageLevel.MEMORY_AND_DISK)
+    # Each report reads just its own columns of the cleaned tests, which lie
+    # sorted in Parquet; nothing is kept on the executors between them.
     rep = rin.reporting
     members = rin.members.join(dimension(sets), "review_csid", "left_semi")
     comparison = market.market_comparison(rep, rin.pairs, rin.tables.collection_sets)
@@ -160,7 +158,7 @@ def write_review(
     sets = _review_sets(ri, review_ids)
     reviewed = None if review_ids is None else sorted(set(review_ids))
     reports = build_review_reports(ri, review_ids)
-    # The reports are independent jobs over the same persisted inputs;
+    # The reports are independent jobs over the same cleaned tests;
     # submitting a few at once keeps the executors busy through the small
     # final stages of each.
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:

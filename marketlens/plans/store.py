@@ -2,10 +2,10 @@
 
 Uploads are raw: a test can arrive several times, late, and reprocessed.
 The store keeps exactly one row per test (the upload with the greatest
-``uploaded_at``) in two folders partitioned by ``collection_set_id``:
+``uploaded_at``), partitioned by ``collection_set_id`` in two folders:
 
-* ``accepted/`` - tests that can be placed in their set's drive window;
-* ``quarantine/`` - tests of an unknown set, without a device time, or
+* ``state=accepted`` - tests that can be placed in their set's drive window;
+* ``state=quarantine`` - tests of an unknown set, without a device time, or
   far outside the set's window.
 
 :func:`ingest_field_tests` rebuilds the store from all uploads.
@@ -13,12 +13,15 @@ The store keeps exactly one row per test (the upload with the greatest
 holding the batch's tests (where they land and where their earlier
 versions lived) are rewritten, so the cost of a batch follows the sets it
 touches, not the size of the store.  Merging is idempotent, so replaying a
-batch after a stop gives the same store.
+batch after a stop gives the same store.  Every change takes effect at once
+(see ``sources.versions``), so a stop never leaves it half written.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +29,12 @@ from pyspark.sql import types as T
 
 from marketlens.operators.revisions import apply_test_revisions, orphan_revisions, revised_tests
 from marketlens.sources import schemas
-from marketlens.sources.sinks import clustered, path_exists, replace_partitions
+from marketlens.sources.sinks import clustered
+from marketlens.sources.versions import read_current, replace_current
 from marketlens.session import new_work_dir
 from marketlens.sources.tables import dimension, latest_tests, read_table, table_path
 
-ACCEPTED = "accepted"
-QUARANTINE = "quarantine"
+STATE = "state"
 SET_KEY = "collection_set_id"
 STORE_SCHEMA = T.StructType(
     list(schemas.FIELD_TESTS.fields) + [T.StructField("quarantined", T.BooleanType())]
@@ -44,10 +47,19 @@ class SchemaMismatch(ValueError):
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """Read uploads with the declared schema, failing on any drift."""
-    found = spark.read.parquet(path).schema
-    if not schemas.same_columns(found, schemas.FIELD_TESTS):
-        raise SchemaMismatch(f"{path}: columns or types differ from the declared field_tests schema")
+    """Read uploads with the declared schema, failing if any file differs from it.
+
+    Of every file only the footer is read for this.
+    """
+
+    def differs(file: str) -> bool:
+        return not schemas.same_columns(spark.read.parquet(file).schema, schemas.FIELD_TESTS)
+
+    files = spark.read.schema(schemas.FIELD_TESTS).parquet(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        wrong = [file for file, bad in zip(files, pool.map(differs, files), strict=True) if bad]
+    if wrong:
+        raise SchemaMismatch(f"{wrong[0]}: columns or types differ from the declared field_tests schema")
     return spark.read.schema(schemas.FIELD_TESTS).parquet(path)
 
 
@@ -89,35 +101,30 @@ def ingest_field_tests(
     split do not change the result.
     """
     tests = quarantine_rule(collection_sets)(latest_tests(read_uploads(spark, uploads_path)))
-    tests = clustered(tests, SET_KEY, "test_id").checkpoint()
-    for folder, keep in ((ACCEPTED, ~F.col("quarantined")), (QUARANTINE, F.col("quarantined"))):
-        (
-            tests.filter(keep)
-            .write.mode("overwrite")
-            .partitionBy(SET_KEY)
-            .parquet(os.path.join(store_dir, folder))
-        )
+    _put(tests, store_dir)
     return read_store(spark, store_dir)
 
 
+def _put(tests: DataFrame, store_dir: str, sets: Iterable[int | None] | None = None) -> None:
+    """Make ``tests`` the content of ``sets``, or of the whole store."""
+    state = F.when(F.col("quarantined"), "quarantine").otherwise("accepted")
+    replace_current(clustered(tests, SET_KEY, "test_id").withColumn(STATE, state), store_dir, [STATE, SET_KEY], sets)
+
+
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """Accepted and quarantined tests together, in declared column order."""
-    parts = []
-    for folder in (ACCEPTED, QUARANTINE):
-        path = os.path.join(store_dir, folder)
-        if path_exists(spark, path):
-            parts.append(spark.read.schema(STORE_SCHEMA).parquet(path).select(*STORE_COLUMNS))
-    if not parts:
-        return spark.createDataFrame([], STORE_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return read_current(spark, store_dir, STORE_SCHEMA)
+
+
+def _in_sets(sets: Iterable[int | None]) -> Column:
+    """Tests of ``sets``; None stands for tests without a set."""
+    known = F.col(SET_KEY).isin([s for s in sets if s is not None])
+    return known | F.col(SET_KEY).isNull() if None in sets else known
 
 
 def upsert_uploads(
     spark: SparkSession, batch: DataFrame, collection_sets: DataFrame, store_dir: str
-) -> list[int]:
+) -> list[int | None]:
     """Merge a batch of uploads into the store; returns the sets rewritten.
 
     The rewritten sets are those of the batch's tests and those where
@@ -133,10 +140,10 @@ def _incoming(batch: DataFrame) -> DataFrame:
     return latest_tests(batch.select(*[f.name for f in schemas.FIELD_TESTS.fields]))
 
 
-def affected_sets(spark: SparkSession, batch: DataFrame, store_dir: str) -> list[int]:
+def affected_sets(spark: SparkSession, batch: DataFrame, store_dir: str) -> list[int | None]:
     """Sets whose store partitions a batch changes: where its tests land and
-    where earlier versions of them are stored.  The list is bounded by the
-    number of collection sets."""
+    where earlier versions of them are stored.  None stands for tests without a set.  The list is bounded by
+    the number of collection sets."""
     incoming = _incoming(batch)
     lo, hi = incoming.agg(F.min("test_id"), F.max("test_id")).first()
     if lo is None:
@@ -147,7 +154,12 @@ def affected_sets(spark: SparkSession, batch: DataFrame, store_dir: str) -> list
     store = read_store(spark, store_dir).filter(F.col("test_id").between(lo, hi))
     earlier = store.join(incoming.select("test_id"), "test_id", "left_semi")
     affected_df = incoming.select(SET_KEY).union(earlier.select(SET_KEY)).distinct()
-    return sorted(r[0] for r in affected_df.collect() if r[0] is not None)
+    return in_order(r[0] for r in affected_df.collect())
+
+
+def in_order(sets: Iterable[int | None]) -> list[int | None]:
+    """Set ids in order; None comes first."""
+    return sorted(sets, key=lambda s: (s is not None, s))
 
 
 def merge_uploads(
@@ -155,20 +167,16 @@ def merge_uploads(
     batch: DataFrame,
     collection_sets: DataFrame,
     store_dir: str,
-    affected: list[int],
+    affected: list[int | None],
 ) -> None:
     """Rewrite the ``affected`` partitions with the batch merged in."""
     if not affected:
         return
     incoming = _incoming(batch)
     store = read_store(spark, store_dir)
-    current = store.filter(F.col(SET_KEY).isin(affected)).drop("quarantined")
+    current = store.filter(_in_sets(affected)).drop("quarantined")
     merged = quarantine_rule(collection_sets)(latest_tests(current.unionByName(incoming)))
-    merged = clustered(merged, SET_KEY, "test_id").checkpoint()
-    for folder, keep in ((ACCEPTED, ~F.col("quarantined")), (QUARANTINE, F.col("quarantined"))):
-        replace_partitions(
-            merged.filter(keep), os.path.join(store_dir, folder), SET_KEY, affected
-        )
+    _put(merged, store_dir, affected)
 
 
 def ingest_job(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -201,14 +209,11 @@ def revise_store(
     stored = read_store(spark, store_dir).drop("quarantined")
     revised_ids = revisions.select("test_id").distinct()
     touched_df = stored.join(revised_ids, "test_id", "left_semi").select(SET_KEY).distinct()
-    touched = sorted(r[0] for r in touched_df.collect() if r[0] is not None)
+    touched = in_order(r[0] for r in touched_df.collect())
     orphan_revisions(stored, revisions).write.mode("overwrite").parquet(
         os.path.join(out_dir, UNKNOWN_REVISIONS)
     )
     if touched:
-        current = stored.filter(F.col(SET_KEY).isin(touched))
-        updated = quarantine_rule(collection_sets)(revised_tests(current, revisions))
-        updated = clustered(updated, SET_KEY, "test_id").checkpoint()
-        for folder, keep in ((ACCEPTED, ~F.col("quarantined")), (QUARANTINE, F.col("quarantined"))):
-            replace_partitions(updated.filter(keep), os.path.join(store_dir, folder), SET_KEY, touched)
+        current = stored.filter(_in_sets(touched))
+        _put(quarantine_rule(collection_sets)(revised_tests(current, revisions)), store_dir, touched)
     return apply_test_revisions(read_store(spark, store_dir), revisions)

@@ -15,7 +15,7 @@ Each micro-batch is therefore applied in three idempotent steps
 2. merge the batch into the test store (latest version per test,
    partitioned by set) - see ``plans.store``;
 3. recompute the report for the touched sets only, from the store, and
-   replace those sets' partitions of the report table.
+   switch to those sets' new partitions once they are complete.
 
 The streaming checkpoint makes Spark replay an unfinished batch after a
 stop; step 1's record lets the replay find sets whose tests moved away in
@@ -36,7 +36,8 @@ from pyspark.sql import types as T
 
 from marketlens.plans import store
 from marketlens.sources import schemas
-from marketlens.sources.sinks import path_exists, read_partitioned, replace_partitions
+from marketlens.sources.sinks import path_exists
+from marketlens.sources.versions import read_current, replace_current
 
 REPORT = "report"
 STORE = "_store"
@@ -61,7 +62,7 @@ def _recorded_sets(spark: SparkSession, out_dir: str, batch_id: int) -> list[int
     if not path_exists(spark, path):
         return []
     rows = spark.read.parquet(path).collect()
-    return sorted({s for r in rows for s in (r.sets or [])})
+    return store.in_order({s for r in rows for s in (r.sets or [])})
 
 
 def _record_sets(spark: SparkSession, out_dir: str, batch_id: int, sets: list[int]) -> None:
@@ -87,7 +88,7 @@ def apply_batch(
     store_dir = os.path.join(out_dir, STORE)
     affected = set(store.affected_sets(spark, batch, store_dir))
     affected |= set(_recorded_sets(spark, out_dir, batch_id))
-    sets = sorted(affected)
+    sets = store.in_order(affected)
     if not sets:
         return []
     _record_sets(spark, out_dir, batch_id, sets)
@@ -95,10 +96,10 @@ def apply_batch(
     if report is not None:
         tests = (
             store.read_store(spark, store_dir)
-            .filter(F.col(store.SET_KEY).isin(sets))
+            .filter(F.col(store.SET_KEY).isin([s for s in sets if s is not None]))
             .drop("quarantined")
         )
-        replace_partitions(report(tests), os.path.join(out_dir, REPORT), key, sets)
+        replace_current(report(tests), os.path.join(out_dir, REPORT), [key], sets)
     return sets
 
 
@@ -135,7 +136,4 @@ def run(
 
 def current(spark: SparkSession, out_dir: str, like: DataFrame) -> DataFrame:
     """The maintained report as it stands (``like`` gives its schema)."""
-    path = os.path.join(out_dir, REPORT)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], like.schema)
-    return read_partitioned(spark, path, like)
+    return read_current(spark, os.path.join(out_dir, REPORT), like.schema)

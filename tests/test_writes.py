@@ -6,10 +6,12 @@ import datetime as dt
 import os
 from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.plans import refresh, review, store
 from marketlens.plans.inputs import ReviewInputs
+from marketlens.sources import versions
 from marketlens.sources.sinks import replace_partitions
 from tests import rows as R
 from tests.compare import bag
@@ -139,3 +141,68 @@ def test_revising_the_store_twice_changes_nothing(spark, small_dir, work_dir):
     assert got == {1: (False, True, "off route", 2, 2), 2: (True, False, "", 1, 3)}
     unknown = spark.read.parquet(os.path.join(work_dir, store.UNKNOWN_REVISIONS)).collect()
     assert [r.revision_id for r in unknown] == [4]
+
+
+def test_a_new_version_counts_only_when_complete(spark, work_dir, monkeypatch):
+    rows = lambda *r: spark.createDataFrame(r, "v string, kind string, csid int")
+    first, second = rows(("a", "x", 1), ("b", "y", 2), ("c", "x", None)), rows(("d", "y", 1), ("e", "x", 3))
+    versions.replace_current(first, work_dir, ["kind", "csid"])
+    read = lambda: bag(versions.read_current(spark, work_dir, first.schema).collect())
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(versions, "_switch", stop)
+        versions.replace_current(second, work_dir, ["kind", "csid"], [1, 2, 3])
+    assert read() == bag(first.collect())
+    versions.replace_current(second, work_dir, ["kind", "csid"], [1, 2, 3])
+    assert read() == bag([("d", "y", 1), ("e", "x", 3), ("c", "x", None)])
+    versions.replace_current(second.limit(0), work_dir, ["kind", "csid"], [None, 1])
+    assert read() == bag([("e", "x", 3)])
+    versions.replace_current(first.limit(0), work_dir, ["kind", "csid"])
+    assert read() == bag([])
+
+
+def test_tests_without_a_set_stay_in_the_store(spark, work_dir):
+    day = dt.datetime(2025, 3, 11)
+    for k in range(2):
+        batch = R.tests_df(spark, [_upload(2 * k, 101, day), _upload(2 * k + 1, None, day)])
+        store.upsert_uploads(spark, batch, R.sets_df(spark), work_dir)
+    store.upsert_uploads(spark, R.tests_df(spark, [_upload(9, None, day)]), R.sets_df(spark), work_dir)
+    stored = store.read_store(spark, work_dir).collect()
+    assert sorted((r.test_id, r.collection_set_id, r.quarantined) for r in stored) == [
+        (0, 101, False), (1, None, True), (2, 101, False), (3, None, True), (9, None, True)
+    ]
+
+
+def test_a_rerun_with_fewer_tests_keeps_no_old_row(spark, work_dir):
+    day, sets = dt.datetime(2025, 3, 11), R.sets_df(spark)
+    for n in (6, 1):
+        path = f"{work_dir}/uploads{n}"
+        R.tests_df(spark, [_upload(k, [101, 201][k % 2], day) for k in range(n)]).write.parquet(path)
+        assert store.ingest_field_tests(spark, path, sets, f"{work_dir}/store").count() == n
+        inputs = ReviewInputs.from_frames(spark, R.tables(spark, [_upload(k, [101, 201][k % 2], day) for k in range(n)]))
+        inputs.materialise(f"{work_dir}/review")
+        assert inputs.tests.count() == n
+
+
+def test_one_drifted_file_fails_the_ingest(spark, work_dir):
+    good = R.tests_df(spark, [_upload(k, 101, dt.datetime(2025, 3, 11)) for k in range(8)]).repartition(3)
+    good.write.parquet(f"{work_dir}/uploads")
+    assert store.read_uploads(spark, f"{work_dir}/uploads").count() == 8
+    for n, drifted in enumerate((good.drop("note", "ul_speed"), good.withColumn("ul_speed", F.lit("fast")))):
+        path = f"{work_dir}/drifted{n}"
+        good.write.parquet(path)
+        drifted.coalesce(1).write.mode("append").parquet(path)
+        with pytest.raises(store.SchemaMismatch):
+            store.read_uploads(spark, path)
+
+
+def test_refresh_after_a_stop_in_the_first_batch_reviews_every_set(spark, work_dir):
+    full = _review_tables(spark, _uploads(40))
+    expected = _manifest(refresh.refresh_review(spark, full, f"{work_dir}/whole"))
+    out = f"{work_dir}/stopped"
+    sets = store.affected_sets(spark, full.field_tests, f"{out}/{refresh.STORE}")
+    refresh._record(spark, out, 1, "started", dt.datetime(2025, 4, 30), sets)
+    assert _manifest(refresh.refresh_review(spark, full, out)) == expected
