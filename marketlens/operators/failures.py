@@ -181,6 +181,74 @@ FROM rep WHERE test_type_id = 23 AND {sqltext.failed()}
 """
 
 
+DATA_TESTS = (flags.UPLOAD, flags.DOWNLOAD, flags.LDRS)
+
+
+def last_data_test_before_failed_call(rep: DataFrame) -> DataFrame:
+    """Every failed call with the phone's latest earlier data test of the set.
+
+    The data test can lie any time before; of several at one time it is that
+    with the greatest id.  A NULL flag is no failure of the data test.  Calls
+    and data tests without a time match nothing.
+
+    Calls and data tests are put in order within each clock hour of a phone.
+    For calls before the hour's first data test, the hours' last data tests
+    are followed back, so that no task sorts all tests of a phone.
+    """
+    data = F.struct(
+        F.col("device_time").alias("at"),
+        F.col("test_id").alias("data_test_id"),
+        F.col("test_type_id").alias("data_test_type_id"),
+        "best_network_type",
+        (flags.is_false(flags.ACCESS) | flags.is_false(flags.TASK)).alias("data_failed"),
+    )
+    phone, hour = ["csid", "device_id"], F.date_trunc("hour", "device_time").alias("_hour")
+    timed = rep.filter(F.col("device_time").isNotNull())
+    tests = timed.filter(F.col("test_type_id").isin(*DATA_TESTS)).select(*phone, hour, "device_time", "test_id", data.alias("_data"))
+    columns = [*phone, "report_set", "test_id", "device_time", "failure_type"]
+    calls = call_failure_review(rep).select(*columns, hour)
+
+    # At equal times calls come first: only strictly earlier data tests count.
+    both = calls.unionByName(tests, allowMissingColumns=True)
+    order = Window.partitionBy(*phone, "_hour").orderBy("device_time", F.col("_data").isNotNull(), "test_id")
+    near = both.withColumn("_near", F.last("_data", ignorenulls=True).over(order)).filter(F.col("_data").isNull())
+
+    hours = both.groupBy(*phone, "_hour").agg(F.max("_data").alias("_last"))
+    earlier = Window.partitionBy(*phone).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select(*phone, "_hour", F.last("_last", ignorenulls=True).over(earlier).alias("_far"))
+    found = near.join(carried, [*phone, "_hour"], "left").withColumn(
+        "_data", F.when(F.col("device_time").isNotNull(), F.coalesce("_near", "_far"))
+    )
+    seconds = F.timestamp_diff("SECOND", F.col("_data.at"), F.col("device_time"))
+    return found.select(
+        "test_id",
+        "csid",
+        "report_set",
+        "device_id",
+        "device_time",
+        "failure_type",
+        "_data.data_test_id",
+        "_data.data_test_type_id",
+        "_data.best_network_type",
+        "_data.data_failed",
+        seconds.alias("seconds_before"),
+    )
+
+
+LAST_DATA_TEST_BEFORE_FAILED_CALL_SQL = f"""
+WITH {sqltext.ENRICHED}
+SELECT c.test_id, c.csid, c.carrier AS report_set, c.device_id, c.device_time,
+    CASE WHEN c.flag_access_success IS FALSE THEN 'block' ELSE 'drop' END AS failure_type,
+    d.test_id AS data_test_id, d.test_type_id AS data_test_type_id, d.best_network_type,
+    CASE WHEN d.test_id IS NOT NULL THEN {sqltext.failed("d.")} END AS data_failed,
+    (epoch_us(c.device_time) - epoch_us(d.device_time)) // 1000000 AS seconds_before
+FROM rep c LEFT JOIN rep d
+    ON d.csid = c.csid AND d.device_id = c.device_id AND d.test_type_id IN (19, 20, 26) AND d.device_time < c.device_time
+WHERE c.test_type_id = 23 AND {sqltext.failed("c.")}
+QUALIFY row_number() OVER (PARTITION BY c.test_id ORDER BY d.device_time DESC NULLS LAST, d.test_id DESC) = 1
+"""
+
+
 def streak_summary_by_carrier(streaks: DataFrame, single: DataFrame) -> DataFrame:
     """Per set and carrier: streak count, single-phone share, length."""
     marked = streaks.join(

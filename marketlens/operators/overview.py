@@ -17,6 +17,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -307,6 +309,43 @@ def exclusion_summary_by_market(enriched: DataFrame) -> DataFrame:
     )
 
 
+TOTALLED = ("market_id", "product_period", "carrier", "reason")
+TOTAL_FLAGS = dict(zip(TOTALLED, ("all_markets", "all_periods", "all_carriers", "all_reasons"), strict=True))
+
+
+def _with_totals(counts: DataFrame, always: list[str], totalled: list[str]) -> DataFrame:
+    """Sums of ``n`` for every combination of ``totalled`` columns left out.
+
+    A column that is left out is NULL and its flag in ``TOTAL_FLAGS`` true.
+    """
+    sets = [[*always, *kept] for k in range(len(totalled) + 1) for kept in combinations(totalled, k)]
+    flags = [(F.grouping(c) == 1).alias(TOTAL_FLAGS[c]) for c in totalled]
+    columns = [F.col(c) for c in [*always, *totalled]]
+    return counts.groupingSets([[F.col(c) for c in s] for s in sets], *columns).agg(F.sum("n").alias("n"), *flags)
+
+
+def exclusion_totals(enriched: DataFrame) -> DataFrame:
+    """Excluded tests by market, half-year, carrier and reason, with every subtotal.
+
+    Reasons are trimmed and lower-cased.  ``share_pct`` divides by all tests of
+    the same market, half-year and carrier, totalled alike.  Tests are counted
+    at the finest level first; the subtotals are sums of those counts.
+    """
+    known = enriched.filter(F.col("in_known_set"))
+    tests = ["market_id", "product_period", "carrier"]
+    everything = _with_totals(known.groupBy(*tests).agg(F.count(F.lit(1)).alias("n")), [], tests)
+    excluded = (
+        reasons_long(known, normalise=True)
+        .groupBy("exclusion_category", *TOTALLED)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    totals = _with_totals(excluded, ["exclusion_category"], list(TOTALLED)).withColumnRenamed("n", "row_count")
+    keys = [*tests, *(TOTAL_FLAGS[c] for c in tests)]
+    return join_null_safe(totals, everything, keys, "inner").select(
+        "exclusion_category", *TOTALLED, *TOTAL_FLAGS.values(), "row_count", pct("row_count", "n").alias("share_pct")
+    )
+
+
 FREQUENT_SHARE = 0.01
 
 

@@ -229,6 +229,32 @@ FROM c JOIN tot ON tot.market_id IS NOT DISTINCT FROM c.market_id
                AND tot.product_period = c.product_period
 """
 
+EXCLUSION_TOTALS_SQL = f"""
+WITH {sqltext.ENRICHED},
+t AS (SELECT * FROM enriched WHERE collection_set IS NOT NULL),
+r AS (
+    SELECT *, 'manual_blacklist_remark' AS exclusion_category, {_FOLD.format("manual_blacklist_remark")} AS reason
+    FROM t WHERE manual_blacklist_remark IS NOT NULL
+    UNION ALL
+    SELECT *, 'auto_bl_reason', {_FOLD.format("auto_bl_reason")} FROM t WHERE auto_bl_reason IS NOT NULL
+),
+every_test AS (
+    SELECT market_id, product_period, carrier, grouping(market_id, product_period, carrier) AS g, count(*) AS n
+    FROM t GROUP BY CUBE (market_id, product_period, carrier)
+),
+e AS (
+    SELECT exclusion_category, market_id, product_period, carrier, reason,
+        grouping(market_id, product_period, carrier) AS g, grouping(reason) AS g_reason, count(*) AS row_count
+    FROM r GROUP BY exclusion_category, CUBE (market_id, product_period, carrier, reason)
+)
+SELECT exclusion_category, e.market_id, e.product_period, e.carrier, reason,
+    g & 4 > 0 AS all_markets, g & 2 > 0 AS all_periods, g & 1 > 0 AS all_carriers, g_reason = 1 AS all_reasons,
+    row_count, {pct("row_count", "n")} AS share_pct
+FROM e JOIN every_test a USING (g)
+WHERE e.market_id IS NOT DISTINCT FROM a.market_id AND e.product_period IS NOT DISTINCT FROM a.product_period
+    AND e.carrier IS NOT DISTINCT FROM a.carrier
+"""
+
 CROSS_MARKET_DROP_RANKING_SQL = f"""
 WITH {sqltext.ENRICHED},
 g AS (
@@ -510,6 +536,7 @@ RESTATED = {
     "late_upload_report": LATE_UPLOAD_REPORT_SQL,
     "duplicate_upload_report": DUPLICATE_UPLOAD_REPORT_SQL,
     "exclusion_summary_by_market": EXCLUSION_SUMMARY_BY_MARKET_SQL,
+    "exclusion_totals": EXCLUSION_TOTALS_SQL,
     "cross_market_drop_ranking": CROSS_MARKET_DROP_RANKING_SQL,
     "call_bearer_share_by_device": CALL_BEARER_SHARE_BY_DEVICE_SQL,
     "device_identity_conflicts": DEVICE_IDENTITY_CONFLICTS_SQL,

@@ -24,6 +24,7 @@ from marketlens.operators import (
     prepare,
     quality,
     revisions,
+    significance,
     trends,
     triage,
 )
@@ -67,6 +68,12 @@ def market_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     return market.market_flags(market_comparison(spark, base_dir))
 
 
+def significant_market_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    ri = _inputs(spark, base_dir)
+    compared = market.market_comparison_with_counts(ri.reporting, ri.pairs, ri.tables.collection_sets)
+    return significance.significant_market_changes(compared)
+
+
 def network_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     ri = _inputs(spark, base_dir)
     return market.network_comparison(ri.reporting, ri.pairs)
@@ -159,6 +166,10 @@ def call_failure_review(spark: SparkSession, base_dir: str) -> DataFrame:
     return failures.call_failure_review(_inputs(spark, base_dir).reporting)
 
 
+def last_data_test_before_failed_call(spark: SparkSession, base_dir: str) -> DataFrame:
+    return failures.last_data_test_before_failed_call(_inputs(spark, base_dir).reporting)
+
+
 def streak_summary_by_carrier(spark: SparkSession, base_dir: str) -> DataFrame:
     streaks = failure_streaks(spark, base_dir)
     return failures.streak_summary_by_carrier(streaks, failures.single_device_streaks(streaks))
@@ -256,6 +267,10 @@ def exclusion_summary_by_market(spark: SparkSession, base_dir: str) -> DataFrame
     return overview.exclusion_summary_by_market(_inputs(spark, base_dir).enriched)
 
 
+def exclusion_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return overview.exclusion_totals(_inputs(spark, base_dir).enriched)
+
+
 def frequent_exclusion_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
     return overview.frequent_exclusion_reasons(_inputs(spark, base_dir).tests)
 
