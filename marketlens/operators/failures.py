@@ -32,6 +32,7 @@ from marketlens.operators.sequences import (
     hour_bucket,
     overlap_counts,
     prior_count,
+    running,
     session_numbers,
 )
 
@@ -272,10 +273,10 @@ def outage_clusters(streaks: DataFrame) -> DataFrame:
     outage episodes.
     """
     g = ["csid", "carrier"]
-    w_prev = Window.partitionBy(*g).orderBy("start_time", "end_time", "device_id", "first_test_id")
-    reach = F.max("end_time").over(w_prev.rowsBetween(Window.unboundedPreceding, -1))
-    s = streaks.withColumn("_new", (reach.isNull() | (F.col("start_time") > reach)).cast("int"))
-    s = s.withColumn("_cluster", F.sum("_new").over(w_prev.rowsBetween(Window.unboundedPreceding, 0)))
+    order = ["start_time", "end_time", "device_id", "first_test_id"]
+    s = running(streaks, g, order, {"_reach": ("end_time", F.max)}, strictly_before=True)
+    s = s.withColumn("_new", (F.col("_reach").isNull() | (F.col("start_time") > F.col("_reach"))).cast("int"))
+    s = running(s, g, order, {"_cluster": ("_new", F.sum)})
     c = s.groupBy(*g, "_cluster").agg(
         F.min("start_time").alias("cluster_start"),
         F.max("end_time").alias("cluster_end"),

@@ -10,17 +10,19 @@ bucket totals are ordered per phone.
 
 :func:`overlap_counts` counts, for each interval, the intervals of its group
 that overlap it, with a sweep over start and end events (running sums in
-time order) instead of joining intervals pairwise.
+time order) instead of joining intervals pairwise.  :func:`running` carries
+such sums from hour to hour in the same two levels.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.time import hour_start
+from marketlens.operators.joins import join_null_safe
 
 BUCKET = "_bucket"
 
@@ -119,6 +121,38 @@ def session_numbers(
     )
 
 
+def running(
+    df: DataFrame,
+    partition_cols: Sequence[str],
+    order_cols: Sequence[str],
+    values: Mapping[str, tuple[str, Callable[[str], Column]]],
+    strictly_before: bool = False,
+) -> DataFrame:
+    """Add running aggregates over ``order_cols`` within ``partition_cols``.
+
+    ``values`` maps each new column to a column and to ``F.sum`` or ``F.max``.
+    They cover all rows up to each row's place, ties included, or with
+    ``strictly_before`` the rows before it.  The first order column is a
+    timestamp.  Rows are put in order within each clock hour, and the hours'
+    own results carried on, so no task orders all rows of a partition.
+    """
+    pk = list(partition_cols)
+    bk = [*pk, BUCKET]
+    df = df.withColumn(BUCKET, hour_bucket(order_cols[0]))
+    inside, hours = Window.partitionBy(*bk).orderBy(*order_cols), Window.partitionBy(*pk).orderBy(BUCKET)
+    if strictly_before:
+        inside = inside.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = hours.rowsBetween(Window.unboundedPreceding, -1)
+    totals = df.groupBy(*bk).agg(*(total(c).alias(name) for name, (c, total) in values.items()))
+    carried = totals.select(*bk, *(total(name).over(earlier).alias(f"_from_{name}") for name, (_, total) in values.items()))
+    local = df.withColumns({name: total(c).over(inside) for name, (c, total) in values.items()})
+    both = {
+        name: F.coalesce(name, F.lit(0)) + F.coalesce(f"_from_{name}", F.lit(0)) if total is F.sum else F.greatest(name, f"_from_{name}")
+        for name, (_, total) in values.items()
+    }
+    return join_null_safe(local, carried, bk).withColumns(both).drop(BUCKET, *(f"_from_{name}" for name in values))
+
+
 def overlap_counts(
     intervals: DataFrame,
     group_cols: Sequence[str],
@@ -150,10 +184,7 @@ def overlap_counts(
     )
     gk = list(dict.fromkeys(g + k))
     ev = intervals.select(*gk, F.explode(events).alias("_e")).select(*gk, "_e.*")
-    w = Window.partitionBy(*g).orderBy("t", "o")
-    swept = ev.select(
-        *gk, "q", F.sum("s").over(w).alias("starts"), F.sum("e").over(w).alias("ends")
-    ).filter(F.col("q").isNotNull())
+    swept = running(ev, g, ["t", "o"], {"starts": ("s", F.sum), "ends": ("e", F.sum)}).filter(F.col("q").isNotNull())
     counts = swept.groupBy(*k).agg(
         (
             F.max(F.when(F.col("q") == "qe", F.col("starts")))
