@@ -382,8 +382,7 @@ def call_failure_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def manual_blocklist_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
     ri = _inputs(spark, base_dir)
-    revised = revisions.apply_test_revisions(ri.tests, ri.tables.test_revisions)
-    return models.manual_blocklist_suggestions(ri.enriched, revised)
+    return models.manual_blocklist_suggestions(ri.enriched, ri.tables.test_revisions)
 
 
 def daily_metric_anomaly_model(spark: SparkSession, base_dir: str) -> DataFrame:

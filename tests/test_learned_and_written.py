@@ -39,14 +39,39 @@ def test_risk_model_is_no_worse_than_carrier_rates_on_held_out_sets(spark, odd_d
     assert model <= base + 1e-9
 
 
-def test_suggestions_are_unexcluded_tests_ranked_per_set(spark, odd_dir):
+def test_risk_model_learns_from_features_that_tell(spark):
+    # Made-up calls: phones of model "weak" fail often, others hardly ever.
+    calls = spark.range(8000).select(
+        F.col("id").alias("test_id"),
+        (F.col("id") % 20).cast("int").alias("csid"),
+        F.lit(23).alias("test_type_id"),
+        F.lit("Carrier A").alias("carrier"),
+        F.lit(1).alias("kit_type_id"),
+        F.when(F.col("id") % 3 == 0, "weak").otherwise("strong").alias("friendly_name"),
+        F.lit("VoLTE").alias("call_network_type"),
+        F.lit("LTE").alias("best_network_type"),
+        F.lit("A").alias("emp"),
+        F.lit("UTC").alias("zone"),
+        F.expr("timestamp_ntz'2025-03-10 15:00:00'").alias("device_time"),
+        (F.pmod(F.xxhash64("id"), F.lit(10)) >= F.when(F.col("id") % 3 == 0, 6).otherwise(1)).alias("flag_access_success"),
+        F.lit(True).alias("flag_task_success"),
+    )
+    scored = models.call_failure_risk_model(calls).filter("split = 'test'")
+    weak = F.avg(F.when(F.col("test_id") % 3 == 0, F.col("p_fail")))
+    strong = F.avg(F.when(F.col("test_id") % 3 != 0, F.col("p_fail")))
+    weak, strong = scored.agg(weak, strong).first()
+    assert 0.5 < weak < 0.7 and 0.05 < strong < 0.2
+    assert models.call_failure_risk_model(calls.filter("csid = 5")).select("p_fail").distinct().first()[0] == 0.5
+
+
+def test_suggestions_are_all_likely_unexcluded_tests(spark, odd_dir):
     out = jobs.manual_blocklist_suggestions(spark, odd_dir).collect()
-    assert out
+    assert out and len({r.test_id for r in out}) == len(out)
     per_set = {}
     for r in out:
-        per_set.setdefault(r.csid, []).append(r)
+        per_set.setdefault(r.csid, []).append(r.score)
         assert 0.0 <= r.score <= 1.0
-    assert all(len(v) <= 20 for v in per_set.values())
+    assert all(r.suggestion_rank == 1 + sum(s > r.score for s in per_set[r.csid]) for r in out)
     excluded = {
         r.test_id
         for r in jobs.apply_test_revisions(spark, odd_dir)
@@ -99,6 +124,17 @@ def test_anomaly_model_flags_days_outside_the_learned_range(spark):
     assert all(r.product_period == "2025-1H" for r in out)
 
 
+def test_anomaly_range_of_a_constant_history(spark):
+    days = [("2024-2H", f"110{d}", 20) for d in range(6)] + [("2025-1H", "0301", 20), ("2025-1H", "0302", 19)]
+    rows = [(7, period, day, 20, k < ok, True, 1, "Carrier A") for period, day, ok in days for k in range(20)]
+    schema = (
+        "market_id int, product_period string, loc_day string, test_type_id int, "
+        "flag_access_success boolean, flag_task_success boolean, set_type_id int, carrier string"
+    )
+    out = models.daily_metric_anomaly_model(spark.createDataFrame(rows, schema)).collect()
+    assert [(r.loc_day, r.measure, r.expected, r.lower, r.z) for r in out] == [("0302", "acc", 100.0, 98.5, -10.0)]
+
+
 def test_kit_fault_triage_verdicts(spark):
     flags_ = spark.createDataFrame(
         [
