@@ -30,6 +30,12 @@ def value_range(value: Column) -> Column:
     )
 
 
+def _at(place: Column, low: Column, high: Column) -> Column:
+    """The value at a place between those of two neighbours."""
+    between = (F.ceil(place) - place) * low + (place - F.floor(place)) * high
+    return F.when((low == high) | (F.floor(place) == place), low).otherwise(between)
+
+
 def counts_and_percentiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -76,6 +82,57 @@ def counts_and_percentiles(
         place = F.min(F.when(own, F.col("place")))
         low = F.min(F.when(own & (F.col("upto") > F.floor("place")), F.col("value")))
         high = F.min(F.when(own & (F.col("upto") > F.ceil("place")), F.col("value")))
-        between = (F.ceil(place) - place) * low + (place - F.floor(place)) * high
-        results.append(F.when((low == high) | (F.floor(place) == place), low).otherwise(between).alias(name))
+        results.append(_at(place, low, high).alias(name))
     return near.groupBy("key").agg(*results).select(*(F.col(f"key.{k}").alias(k) for k in keys), *counts, *percentiles)
+
+
+def running_counts(changes: DataFrame, keys: Sequence[str], counts: Mapping[str, Column]) -> DataFrame:
+    """Counts of each group at the end of every ``day`` on which it changes.
+
+    ``changes`` has rows that come (``n`` is 1) or go (-1) on a ``day``.  Each
+    task orders the days of a group, not its rows.
+    """
+    daily = changes.groupBy(*keys, "day").agg(
+        *(F.sum(F.when(condition, F.col("n")).otherwise(0)).alias(name) for name, condition in counts.items())
+    )
+    so_far = Window.partitionBy(*keys).orderBy("day")
+    return daily.select(*keys, "day", *(F.sum(name).over(so_far).alias(name) for name in counts))
+
+
+def running_percentile(changes: DataFrame, keys: Sequence[str], p: float) -> DataFrame:
+    """``keys, day, value``: the exact percentile at the end of every day on which a group changes.
+
+    ``changes`` is as for :func:`running_counts`, with a ``value`` that is not
+    NULL.  Of each day only the value range that holds the percentile is
+    sorted.  A group that has lost all its values has NULL.
+    """
+    cells = (
+        changes.groupBy(F.struct(*keys).alias("key"), "day", F.col("value").cast("double").alias("value"))
+        .agg(F.sum("n").alias("n"))
+        .withColumn("range", value_range(F.col("value")))
+    )
+    days, ranges = cells.select("key", "day").distinct(), cells.select("key", "range").distinct()
+    moved = cells.groupBy("key", "range", "day").agg(F.sum("n").alias("n"))
+    size = F.sum(F.coalesce("n", F.lit(0))).over(Window.partitionBy("key", "range").orderBy("day"))
+    sizes = days.join(ranges, "key").join(moved, ["key", "range", "day"], "left").withColumn("size", size)
+    group = Window.partitionBy("key", "day")
+    placed = (
+        sizes.withColumn("before", F.sum("size").over(group.orderBy("range")) - F.col("size"))
+        .withColumn("place", F.lit(float(p)) * (F.sum("size").over(group) - 1))
+        .filter((F.col("before") <= F.ceil("place")) & (F.floor("place") < F.col("before") + F.col("size")))
+        .select("key", "range", "day", "before", "place")
+    )
+    near = (
+        cells.withColumnRenamed("day", "changed")
+        .join(placed, ["key", "range"])
+        .filter("changed <= day")
+        .groupBy("key", "day", "range", "before", "place", "value")
+        .agg(F.sum("n").alias("n"))
+        .filter("n > 0")
+    )
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("key", "day", "range").orderBy("value"))
+    low = F.min(F.when(F.col("upto") > F.floor("place"), F.col("value")))
+    high = F.min(F.when(F.col("upto") > F.ceil("place"), F.col("value")))
+    found = near.withColumn("upto", upto).groupBy("key", "day", "place").agg(low.alias("low"), high.alias("high"))
+    value = _at(F.col("place"), F.col("low"), F.col("high")).alias("value")
+    return days.join(found, ["key", "day"], "left").select(*(F.col(f"key.{k}").alias(k) for k in keys), "day", value)

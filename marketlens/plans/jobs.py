@@ -16,6 +16,7 @@ from marketlens.operators import (
     daily,
     dimensions,
     failures,
+    history,
     kits,
     market,
     models,
@@ -74,6 +75,11 @@ def significant_market_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return significance.significant_market_changes(compared)
 
 
+def flag_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    ri = _inputs(spark, base_dir)
+    return history.flag_history(ri.tables.field_tests, ri.tables.collection_sets, ri.tables.carriers, ri.pairs)
+
+
 def network_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     ri = _inputs(spark, base_dir)
     return market.network_comparison(ri.reporting, ri.pairs)
