@@ -30,6 +30,7 @@ from marketlens.plans import review, store
 from marketlens.plans.inputs import ReviewInputs
 from marketlens.sources.sinks import path_exists
 from marketlens.sources.tables import Tables
+from marketlens.sources.versions import read_current
 
 STATE = "_state"
 STORE = "_store"
@@ -125,7 +126,4 @@ def refresh_review(spark: SparkSession, tables: Tables, out_dir: str) -> DataFra
 
 
 def manifest(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = os.path.join(out_dir, review.MANIFEST)
-    return spark.read.schema(review.MANIFEST_SCHEMA).parquet(path).select(
-        "report", review.REVIEW_KEY, "row_count"
-    )
+    return read_current(spark, os.path.join(out_dir, review.MANIFEST), review.MANIFEST_SCHEMA)

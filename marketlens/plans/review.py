@@ -20,11 +20,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.operators import daily, failures, kits, market, network, prepare, quality
 from marketlens.plans.inputs import ReviewInputs
 from marketlens.session import new_work_dir
-from marketlens.sources.sinks import read_partitioned, replace_partitions
+from marketlens.sources.versions import read_current, replace_current
 from marketlens.sources.tables import dimension
 
 REVIEW_KEY = "review_csid"
@@ -118,7 +119,13 @@ def build_review_reports(
 
 PARALLEL_WRITES = 4
 MANIFEST = "_manifest"
-MANIFEST_SCHEMA = "report string, review_csid int, row_count bigint"
+MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("report", T.StringType()),
+        T.StructField(REVIEW_KEY, T.IntegerType()),
+        T.StructField("row_count", T.LongType()),
+    ]
+)
 
 
 def manifest_of(
@@ -128,7 +135,7 @@ def manifest_of(
     counts = None
     for name in REVIEW_REPORTS:
         c = (
-            read_partitioned(spark, os.path.join(out_dir, name), reports[name])
+            read_current(spark, os.path.join(out_dir, name), reports[name].schema)
             .join(sets, REVIEW_KEY, "left_semi")
             .groupBy(REVIEW_KEY)
             .agg(F.count(F.lit(1)).alias("row_count"))
@@ -150,8 +157,10 @@ def write_review(
 ) -> DataFrame:
     """Write every report of the review and the manifest for the given sets.
 
-    Only the reviewed sets' partitions are replaced; a reviewed set whose
-    report is now empty gets an empty partition.  Returns the manifest of
+    Only the reviewed sets' rows are replaced; a set whose report is now empty
+    has no rows.  Each report changes at once when it is complete, and the
+    manifest last, so a stop leaves every report as it was or as it should be.
+    Read them with ``sources.versions.read_current``.  Returns the manifest of
     the reviewed sets, read back from what was written.
     """
     spark = ri.spark
@@ -163,14 +172,14 @@ def write_review(
     # final stages of each.
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
         futures = [
-            pool.submit(replace_partitions, df, os.path.join(out_dir, name), REVIEW_KEY, reviewed)
+            pool.submit(replace_current, df, os.path.join(out_dir, name), [REVIEW_KEY], reviewed)
             for name, df in reports.items()
         ]
         for f in futures:
             f.result()
     manifest = manifest_of(spark, out_dir, sets, reports)
-    replace_partitions(manifest, os.path.join(out_dir, MANIFEST), REVIEW_KEY, reviewed)
-    return read_partitioned(spark, os.path.join(out_dir, MANIFEST), manifest).join(
+    replace_current(manifest, os.path.join(out_dir, MANIFEST), [REVIEW_KEY], reviewed)
+    return read_current(spark, os.path.join(out_dir, MANIFEST), manifest.schema).join(
         sets, REVIEW_KEY, "left_semi"
     )
 
@@ -200,12 +209,12 @@ def market_regression_review(
     ri = ReviewInputs(spark, base_dir)
     comparison = market.market_comparison(ri.reporting, ri.pairs, ri.tables.collection_sets)
     comp_path = os.path.join(out_dir, "market_comparison")
-    replace_partitions(comparison, comp_path, "csid")
-    written = read_partitioned(spark, comp_path, comparison)
+    replace_current(comparison, comp_path, ["csid"])
+    written = read_current(spark, comp_path, comparison.schema)
     flags_path = os.path.join(out_dir, "market_flags")
     flagged = market.market_flags(written)
-    replace_partitions(flagged, flags_path, "csid")
-    return read_partitioned(spark, flags_path, flagged)
+    replace_current(flagged, flags_path, ["csid"])
+    return read_current(spark, flags_path, flagged.schema)
 
 
 def two_period_daily_review(
@@ -220,10 +229,10 @@ def two_period_daily_review(
     ri = ReviewInputs(spark, base_dir)
     by_period = daily.daily_metrics_by_period(daily.daily_metrics(ri.reporting), ri.members)
     path = os.path.join(out_dir, "daily_metrics_by_period")
-    replace_partitions(by_period, path, REVIEW_KEY)
-    written = read_partitioned(spark, path, by_period)
-    replace_partitions(daily.success_series(written), os.path.join(out_dir, "success_series"), REVIEW_KEY)
-    replace_partitions(daily.speed_series(written), os.path.join(out_dir, "speed_series"), REVIEW_KEY)
+    replace_current(by_period, path, [REVIEW_KEY])
+    written = read_current(spark, path, by_period.schema)
+    replace_current(daily.success_series(written), os.path.join(out_dir, "success_series"), [REVIEW_KEY])
+    replace_current(daily.speed_series(written), os.path.join(out_dir, "speed_series"), [REVIEW_KEY])
     return written
 
 
@@ -237,9 +246,9 @@ def device_5g_review(spark: SparkSession, base_dir: str, out_dir: str | None = N
     ri = ReviewInputs(spark, base_dir)
     shares = network.device_nr_share(prepare.device_tests(ri.enriched))
     shares_path = os.path.join(out_dir, "device_nr_share")
-    replace_partitions(shares, shares_path, "csid")
-    written = read_partitioned(spark, shares_path, shares)
+    replace_current(shares, shares_path, ["csid"])
+    written = read_current(spark, shares_path, shares.schema)
     stacked = network.device_nr_share_by_period(written, ri.members)
     path = os.path.join(out_dir, "device_nr_share_by_period")
-    replace_partitions(stacked, path, REVIEW_KEY)
-    return read_partitioned(spark, path, stacked)
+    replace_current(stacked, path, [REVIEW_KEY])
+    return read_current(spark, path, stacked.schema)

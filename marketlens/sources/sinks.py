@@ -1,30 +1,11 @@
-"""Writing reports as partitioned Parquet tables.
-
-Reports are written partitioned by the set they belong to.
-
-* A run covering every set replaces the whole table in one write.
-* A run covering some sets uses Spark's dynamic partition overwrite: it
-  replaces exactly the partitions it writes and leaves every other set's
-  output alone.  A reviewed set whose rerun yields no rows would keep its
-  old files under plain dynamic overwrite, so each such partition that
-  exists on storage is overwritten with an empty result.  Partitions that
-  never existed need nothing, which keeps the number of extra writes to
-  the sets that really lost all their rows.
-"""
+"""Folders on shared storage, and rows laid out for partitioned writes."""
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def partition_path(path: str, column: str, value) -> str:
-    return os.path.join(path, f"{column}={value}")
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -64,56 +45,3 @@ def clustered(df: DataFrame, column: str, *tie_breakers: str) -> DataFrame:
     # Sorting inside each task keeps every file's row groups on narrow key
     # ranges, so range filters on the tie-breakers skip them when read.
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-
-
-def _write(df: DataFrame, path: str, column: str, mode: str) -> None:
-    # The overwrite mode is a per-write option, so concurrent writes from
-    # several threads never race on a session setting.
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", mode)
-        .partitionBy(column)
-        .parquet(path)
-    )
-
-
-def replace_partitions(
-    df: DataFrame, path: str, column: str, reviewed: Iterable[int] | None = None
-) -> None:
-    """Write ``df`` partitioned by ``column``.
-
-    With ``reviewed`` None the run covers every partition and the table is
-    replaced whole.  Otherwise only partitions in ``reviewed`` change: those
-    with rows are replaced, and existing ones without rows are emptied.
-    """
-    if reviewed is None:
-        _write(df, path, column, "static")
-        return
-    spark = df.sparkSession
-    wanted = {str(v) for v in reviewed}
-    stale = wanted & existing_partitions(spark, path, column)
-    if not stale:
-        _write(df, path, column, "dynamic")
-        return
-    # Some reviewed partitions already hold files.  Materialise the result
-    # once in the shared checkpoint folder, so the partitions it fills can be
-    # listed without recomputing it, then empty the others.
-    df = df.checkpoint()
-    present = {
-        str(r[0])
-        for r in df.filter(F.col(column).cast("string").isin(sorted(stale)))
-        .select(column)
-        .distinct()
-        .collect()
-    }
-    _write(df, path, column, "dynamic")
-    empty = spark.createDataFrame([], df.drop(column).schema)
-    for value in sorted(stale - present):
-        empty.write.mode("overwrite").parquet(partition_path(path, column, value))
-
-
-def read_partitioned(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Read a partitioned report back with the schema and column order of
-    ``like`` (the DataFrame that was written); an empty report reads as an
-    empty DataFrame."""
-    return spark.read.schema(like.schema).parquet(path).select(*like.columns)

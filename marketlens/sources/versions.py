@@ -88,9 +88,14 @@ def replace_current(df: DataFrame, path: str, columns: Sequence[str], replaced:
     _switch(spark, path, partitions)
 
 
-def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table as it is now, with the columns of ``schema``."""
+def read_current(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The table as it is now, with the columns of ``schema``.
+
+    Without ``schema`` the columns come from the files, so there must be rows.
+    """
     folders = [os.path.join(path, f) for found in current_partitions(spark, path).values() for f in found]
+    if schema is None:
+        return spark.read.option("basePath", path).parquet(*folders).drop("version")
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import daily, models, triage
 from marketlens.plans import jobs, review
+from marketlens.sources.versions import read_current
 from tests.compare import bag
 
 
@@ -191,7 +192,7 @@ def test_writing_reviews_return_what_they_wrote(spark, small_dir, work_dir):
     assert bag(flagged.collect()) == bag(jobs.market_flags(spark, small_dir).collect())
     two = review.two_period_daily_review(spark, small_dir, f"{work_dir}/tp")
     assert bag(two.collect()) == bag(jobs.daily_metrics_by_period(spark, small_dir).collect())
-    written_speed = spark.read.parquet(f"{work_dir}/tp/speed_series")
+    written_speed = read_current(spark, f"{work_dir}/tp/speed_series")
     assert written_speed.count() == jobs.speed_series(spark, small_dir).count()
     g5 = review.device_5g_review(spark, small_dir, f"{work_dir}/g5")
     assert bag(g5.collect()) == bag(jobs.device_nr_share_by_period(spark, small_dir).collect())

@@ -12,21 +12,36 @@ from pyspark.sql import functions as F
 from marketlens.plans import refresh, review, store
 from marketlens.plans.inputs import ReviewInputs
 from marketlens.sources import versions
-from marketlens.sources.sinks import replace_partitions
 from tests import rows as R
 from tests.compare import bag
 
 
-def test_replace_partitions_touches_only_reviewed_sets(spark, work_dir):
+def test_a_partial_write_touches_only_reviewed_sets(spark, work_dir):
     path = os.path.join(work_dir, "report")
     first = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "review_csid int, v string")
-    replace_partitions(first, path, "review_csid")
+    versions.replace_current(first, path, ["review_csid"])
     second = spark.createDataFrame([(3, "d")], "review_csid int, v string")
-    replace_partitions(second, path, "review_csid", [2, 3])
-    got = bag(spark.read.parquet(path).select("review_csid", "v").collect())
+    versions.replace_current(second, path, ["review_csid"], [2, 3])
+    got = bag(versions.read_current(spark, path).select("review_csid", "v").collect())
     assert got == bag([(1, "a"), (3, "d")])
 
 
+def test_a_stopped_review_leaves_the_old_one_whole(spark, work_dir, monkeypatch):
+    inputs = lambda n: ReviewInputs.from_frames(spark, _review_tables(spark, _uploads(n)))
+    before = _manifest(review.write_review(inputs(60), work_dir))
+    daily = lambda: bag(versions.read_current(spark, f"{work_dir}/success_series").collect())
+    series = daily()
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(versions, "_switch", stop)
+        review.write_review(inputs(120), work_dir)
+    assert _manifest(refresh.manifest(spark, work_dir)) == before and daily() == series
+    assert _manifest(review.write_review(inputs(120), work_dir)) != before and daily() != series
+
+
 def _upload(test_id, set_id, at, **kw):
     return {"test_id": test_id, "collection_set_id": set_id, "uploaded_at": at, **kw}
 
