@@ -261,18 +261,20 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``spans`` are byte ranges ``start`` to ``end`` that may overlap, with the
     hash ``print`` of their text, which tells rows of one ``doc_id`` apart.
     """
+    key, common = (f"_{k}_{uuid4().hex}" for k in range(2))  # names that no document column has
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     named = docs.select("doc_id", "text").filter("doc_id IS NOT NULL AND text IS NOT NULL")
     listed = named.mapInArrow(_list_anchors(length, parts), "part int, anchors array<int>, ids array<long>")
     shared = (
         listed.repartition(parts, "part")
         .mapInArrow(_share(_CROWDED), "doc_id long, anchors array<int>")
-        .groupBy(F.col("doc_id").alias("_id"))
-        .agg(F.flatten(F.collect_list("anchors")).alias("_shared"))
+        .groupBy(F.col("doc_id").alias(key))
+        .agg(F.flatten(F.collect_list("anchors")).alias(common))
     )
     # All columns pass, so that this join and the caller's read one shuffle of ``docs``.
-    joined = docs.join(shared, F.col("doc_id") == F.col("_id"), "left").select(
-        "doc_id", F.hash("text").alias("print"), "text", F.col("_shared").alias("shared"), F.struct(*docs.columns)
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    joined = docs.join(shared, F.col("doc_id") == F.col(key), "left").select(
+        "doc_id", F.hash("text").alias("print"), "text", F.col(common).alias("shared"), whole
     )
     cut = joined.mapInArrow(_cut_up(length), "anchor int, doc_id long, print int, at int, stretch binary")
     met = cut.repartition(parts, "anchor").sortWithinPartitions("anchor")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -142,7 +143,7 @@ def one_of_each(docs: DataFrame, words: int = 3, distance: int = 2, seed: int =
     Rows that repeat a kept row's ``doc_id`` and text go as well.  A document
     without ``doc_id`` stays only if its group has no document with one.
     """
-    groups = near_duplicates(docs, words, distance, seed)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept"))
-    first = docs.join(kept.distinct(), docs["doc_id"].eqNullSafe(F.col("_kept")), "left_semi")
+    groups, key = near_duplicates(docs, words, distance, seed), f"_kept_{uuid4().hex}"
+    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(key))
+    first = docs.join(kept.distinct(), docs["doc_id"].eqNullSafe(F.col(key)), "left_semi")
     return first.dropDuplicates(["doc_id", "text"])
