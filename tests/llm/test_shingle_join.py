@@ -57,3 +57,12 @@ def test_empty_table_and_repeated_rows(spark):
     table = spark.createDataFrame([(5, "a b c"), (5, "a b c"), (None, "a b c"), (9, "A b c ")], "doc_id long, text string")
     assert similar_documents(table.limit(0)).count() == 0
     assert sorted(map(tuple, similar_documents(table).collect())) == [(5, 1, 5), (5, 1, 5), (9, 1, 5)]
+
+
+def test_long_words_of_two_letters_differ(spark):
+    one, other = "a", "b"
+    for _ in range(11):
+        one, other = one + other, other + one
+    rows = [(1, one), (2, other), (3, f"p q {one} p q {other}"), (4, f"P Q {one.upper()} p q {other}")]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == plain_groups(rows, 90) == [(1, 1, 1), (2, 1, 2), (3, 4, 3), (4, 4, 3)]
