@@ -89,3 +89,12 @@ def test_matching_statistics(seed):
             assert lengths[k, at] == longest
             having = [n for n, t in enumerate(texts) if pattern[at : at + length] in t]
             assert owners[k, at] == (having[0] if longest >= length else -1)
+
+
+def test_copies_are_settled_without_an_index(spark, monkeypatch):
+    """Only the first of equal stretches is compared, however many documents have them."""
+    passage = "".join(map(chr, np.random.default_rng(5).integers(97, 123, 600)))
+    docs = spark.createDataFrame([(k, passage) for k in range(40)], "doc_id long, text string")
+    monkeypatch.setattr(repeats, "_earlier", None)  # fails if it is called
+    left = remove_repeats(docs).select("doc_id", "repeats.n_removed", "repeats.n_spans").collect()
+    assert sorted(map(tuple, left)) == [(0, 0, 0), *((k, 600, 1) for k in range(1, 40))]
