@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.operators import triage
 from marketlens.plans import jobs, store
 from marketlens.sources.tables import read_table
 
@@ -81,3 +82,8 @@ def test_ingest_is_idempotent_and_rejects_schema_drift(spark, small_dir, work_di
     spark.read.parquet(path).withColumn("device_id", F.lit("x")).write.parquet(drifted)
     with pytest.raises(store.SchemaMismatch):
         store.read_uploads(spark, drifted)
+
+
+def test_overlapping_streaks_are_paired_without_removing_repeats(spark):
+    streaks = spark.createDataFrame([], "csid int, device_id long, first_test_id long, start_time timestamp_ntz, end_time timestamp_ntz")
+    assert "Aggregate" not in streaks._jdf.queryExecution().toString() + triage._overlapping_pairs(streaks)._jdf.queryExecution().toString()
