@@ -164,27 +164,38 @@ def duplicate_upload_report(field_tests: DataFrame) -> DataFrame:
     two or more distinct upload times; ``outcome_changed``: tests whose
     earliest and latest versions differ (NULL-safe) in blocklist, validity
     or reportable flag.  A test whose versions carry different sets counts
-    in each.  Copies are collapsed by a first aggregation over every
-    column, which Spark combines map-side.
+    in each.  Only a digest of each row's columns is shuffled, once, by test.
     """
-    cols = field_tests.columns
-    distinct_rows = field_tests.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    # Texts keep every digit of times and numbers; adding 0 makes -0.0 equal to 0.0.
+    values = [F.col(c) + 0.0 if kind == "double" else F.col(c) for c, kind in field_tests.dtypes]
+    named = [v.cast("string").alias(c) for v, c in zip(values, field_tests.columns, strict=True)]
+    cells = F.to_json(F.struct(*named), {"ignoreNullFields": "false"})
+    rows = field_tests.filter(F.col("test_id").isNotNull()).select(
+        "test_id", F.col("collection_set_id").alias("csid"), "uploaded_at", *OUTCOME, F.unhex(F.md5(cells)).alias("_row")
+    ).repartition("test_id")
     outcome = F.struct(*OUTCOME)
-    per_test = distinct_rows.groupBy("test_id").agg(
-        F.countDistinct("uploaded_at").alias("_uploads"),
+    distinct_rows = rows.groupBy("test_id", "csid", "uploaded_at", *OUTCOME, "_row").agg(F.count(F.lit(1)).alias("_copies"))
+    per_set_test = distinct_rows.groupBy("test_id", "csid").agg(
+        F.sum("_copies").alias("_rows"),
+        F.count(F.lit(1)).alias("_distinct"),
+        F.min("uploaded_at").alias("_from"),
+        F.max("uploaded_at").alias("_until"),
         F.min_by(outcome, "uploaded_at").alias("_first"),
         F.max_by(outcome, "uploaded_at").alias("_last"),
     )
-    per_set_test = distinct_rows.groupBy(F.col("collection_set_id").alias("csid"), "test_id").agg(
-        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
+    per_test = per_set_test.groupBy("test_id").agg(
+        (F.min("_from") < F.max("_until")).alias("_again"),
+        F.min_by("_first", "_from").alias("_first"),
+        F.max_by("_last", "_until").alias("_last"),
+        F.collect_list(F.struct("csid", "_rows", "_distinct")).alias("_sets"),
     )
-    j = per_set_test.join(per_test, "test_id")
+    j = per_test.select("_again", "_first", "_last", F.inline("_sets"))
     changed = ~F.col("_first").eqNullSafe(F.col("_last"))
     return j.groupBy("csid").agg(
         F.sum("_rows").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("tests"),
         F.sum(F.col("_rows") - F.col("_distinct")).cast("bigint").alias("exact_repeats"),
-        count_if(F.col("_uploads") >= 2).alias("reprocessed"),
+        count_if(F.col("_again")).alias("reprocessed"),
         count_if(changed).alias("outcome_changed"),
     )
 

@@ -84,6 +84,11 @@ def test_ingest_is_idempotent_and_rejects_schema_drift(spark, small_dir, work_di
         store.read_uploads(spark, drifted)
 
 
+def test_duplicate_uploads_are_shuffled_as_digests(spark, small_dir):
+    plan = _plan(jobs.duplicate_upload_report(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning") == 2 and "hashpartitioning(test_id" in plan
+
+
 def test_overlapping_streaks_are_paired_without_removing_repeats(spark):
     streaks = spark.createDataFrame([], "csid int, device_id long, first_test_id long, start_time timestamp_ntz, end_time timestamp_ntz")
     assert "Aggregate" not in streaks._jdf.queryExecution().toString() + triage._overlapping_pairs(streaks)._jdf.queryExecution().toString()
