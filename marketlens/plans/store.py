@@ -32,10 +32,12 @@ from marketlens.sources import schemas
 from marketlens.sources.sinks import clustered
 from marketlens.sources.versions import read_current, replace_current
 from marketlens.session import new_work_dir
-from marketlens.sources.tables import dimension, latest_tests, read_table, table_path
+from marketlens.sources.tables import BROADCAST_LIMIT_BYTES, dimension, latest_tests, read_table, table_path
 
 STATE = "state"
 SET_KEY = "collection_set_id"
+#: Memory that a test id takes in a broadcast table.
+_ID_BYTES = 32
 STORE_SCHEMA = T.StructType(
     list(schemas.FIELD_TESTS.fields) + [T.StructField("quarantined", T.BooleanType())]
 )
@@ -169,14 +171,31 @@ def merge_uploads(
     store_dir: str,
     affected: list[int | None],
 ) -> None:
-    """Rewrite the ``affected`` partitions with the batch merged in."""
+    """Rewrite the ``affected`` partitions with the batch merged in.
+
+    Stored tests and uploads are matched by test id alone, so that whole rows
+    move once, when they are written.
+    """
     if not affected:
         return
     incoming = _incoming(batch)
     store = read_store(spark, store_dir)
     current = store.filter(_in_sets(affected)).drop("quarantined")
-    merged = quarantine_rule(collection_sets)(latest_tests(current.unionByName(incoming)))
-    _put(merged, store_dir, affected)
+    both = current.select("test_id", F.col("uploaded_at").alias("_held")).join(
+        incoming.select("test_id", F.col("uploaded_at").alias("_new")), "test_id"
+    )
+    older = both.select("test_id", (F.col("_new") >= F.col("_held")).alias("_replaced"))
+    if spark.sparkContext.getCheckpointDir():
+        older = older.checkpoint()
+    merged = _without(current, older.filter("_replaced")).unionByName(_without(incoming, older.filter("not _replaced")))
+    _put(quarantine_rule(collection_sets)(merged), store_dir, affected)
+
+
+def _without(tests: DataFrame, gone: DataFrame) -> DataFrame:
+    """``tests`` but for those in ``gone``, which is broadcast if it is small."""
+    ids = gone.select("test_id")
+    small = ids.count() * _ID_BYTES <= BROADCAST_LIMIT_BYTES
+    return tests.join(F.broadcast(ids) if small else ids, "test_id", "left_anti")
 
 
 def ingest_job(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:

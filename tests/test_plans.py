@@ -92,3 +92,12 @@ def test_duplicate_uploads_are_shuffled_as_digests(spark, small_dir):
 def test_overlapping_streaks_are_paired_without_removing_repeats(spark):
     streaks = spark.createDataFrame([], "csid int, device_id long, first_test_id long, start_time timestamp_ntz, end_time timestamp_ntz")
     assert "Aggregate" not in streaks._jdf.queryExecution().toString() + triage._overlapping_pairs(streaks)._jdf.queryExecution().toString()
+
+
+def test_stored_tests_move_once_in_a_merge(spark, small_dir, work_dir, monkeypatch):
+    sets, uploads = read_table(spark, small_dir, "collection_sets"), read_table(spark, small_dir, "field_tests")
+    store.ingest_field_tests(spark, os.path.join(small_dir, "field_tests.parquet"), sets, work_dir)
+    written = []
+    monkeypatch.setattr(store, "_put", lambda tests, *_: written.append(tests))
+    store.merge_uploads(spark, uploads.filter("test_id % 50 = 0"), sets, work_dir, [r[0] for r in sets.select("collection_set_id").collect()])
+    assert _plan(written[0]).count("LeftAnti") == 2 and "SortMergeJoin" not in _plan(written[0])
