@@ -206,3 +206,7 @@ def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert simhash.near_duplicates(none).count() == 0
     assert simhash.one_of_each(none).count() == 0
+
+
+def test_languages_are_judged_for_a_bounded_number_of_texts_at_once():
+    assert [len(part) for part in language._slices(pa.array(["a"] * 2500))] == [1024, 1024, 452]
