@@ -111,8 +111,10 @@ def daily_metrics_by_period(
     compared with itself appear once.  ``period`` is the half-year the set
     name ends with, else ``Other``.
     """
-    m = members.select("review_csid", F.col("member_csid").alias("csid")).distinct()
-    joined = daily.join(dimension(m), "csid", "inner")
+    m = members.select("review_csid", F.col("member_csid").alias("_member")).distinct().filter(F.col("_member").isNotNull())
+    # Null-safe, so that Spark derives no filter from it.  That filter would go
+    # into one of the two uses of the daily values, which would then be computed twice.
+    joined = daily.join(dimension(m), F.col("csid").eqNullSafe(F.col("_member")), "inner")
     return joined.select(
         "review_csid",
         "csid",

@@ -32,12 +32,17 @@ from marketlens.sources import schemas
 from marketlens.sources.sinks import clustered
 from marketlens.sources.versions import read_current, replace_current
 from marketlens.session import new_work_dir
-from marketlens.sources.tables import BROADCAST_LIMIT_BYTES, dimension, latest_tests, read_table, table_path
+from marketlens.sources.tables import (
+    dimension,
+    latest_rows,
+    latest_tests,
+    read_table,
+    table_path,
+    without,
+)
 
 STATE = "state"
 SET_KEY = "collection_set_id"
-#: Memory that a test id takes in a broadcast table.
-_ID_BYTES = 32
 STORE_SCHEMA = T.StructType(
     list(schemas.FIELD_TESTS.fields) + [T.StructField("quarantined", T.BooleanType())]
 )
@@ -102,7 +107,7 @@ def ingest_field_tests(
     A rerun replaces the store instead of appending.  Input order and file
     split do not change the result.
     """
-    tests = quarantine_rule(collection_sets)(latest_tests(read_uploads(spark, uploads_path)))
+    tests = quarantine_rule(collection_sets)(latest_rows(read_uploads(spark, uploads_path)))
     _put(tests, store_dir)
     return read_store(spark, store_dir)
 
@@ -147,7 +152,7 @@ def affected_sets(spark: SparkSession, batch: DataFrame, store_dir: str) -> list
     where earlier versions of them are stored.  None stands for tests without a set.  The list is bounded by
     the number of collection sets."""
     incoming = _incoming(batch)
-    lo, hi = incoming.agg(F.min("test_id"), F.max("test_id")).first()
+    lo, hi = batch.agg(F.min("test_id"), F.max("test_id")).first()
     if lo is None:
         return []
     # The store is written clustered by (set, test id), so this range filter
@@ -187,17 +192,11 @@ def merge_uploads(
     older = both.select("test_id", (F.col("_new") >= F.col("_held")).alias("_replaced"))
     if spark.sparkContext.getCheckpointDir():
         older = older.checkpoint()
-    merged = _without(current, older.filter("_replaced")).unionByName(_without(incoming, older.filter("not _replaced")))
+    arrived = latest_rows(batch.select(*incoming.columns), older.filter("not _replaced"))
+    merged = without(current, older.filter("_replaced")).unionByName(arrived)
     _put(quarantine_rule(collection_sets)(merged), store_dir, affected)
 
 
-def _without(tests: DataFrame, gone: DataFrame) -> DataFrame:
-    """``tests`` but for those in ``gone``, which is broadcast if it is small."""
-    ids = gone.select("test_id")
-    small = ids.count() * _ID_BYTES <= BROADCAST_LIMIT_BYTES
-    return tests.join(F.broadcast(ids) if small else ids, "test_id", "left_anti")
-
-
 def ingest_job(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Ingest ``field_tests.parquet`` of ``base_dir`` into a fresh store."""
     store_dir = store_dir or new_work_dir(spark, "test_store")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import triage
 from marketlens.plans import jobs, store
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import latest_rows, read_table
 
 REPORTS = [
     "reporting_tests",
@@ -101,3 +102,29 @@ def test_stored_tests_move_once_in_a_merge(spark, small_dir, work_dir, monkeypat
     monkeypatch.setattr(store, "_put", lambda tests, *_: written.append(tests))
     store.merge_uploads(spark, uploads.filter("test_id % 50 = 0"), sets, work_dir, [r[0] for r in sets.select("collection_set_id").collect()])
     assert _plan(written[0]).count("LeftAnti") == 2 and "SortMergeJoin" not in _plan(written[0])
+
+
+def test_daily_values_are_computed_once_for_both_periods(spark, small_dir):
+    plan = jobs.daily_metrics_by_period(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    filters = {re.sub(r"#\d+L?", "", line).strip(" :+-") for line in plan.splitlines() if "Filter" in line and "_version" in line}
+    assert len(filters) == 1
+
+
+def test_only_repeated_tests_are_put_in_order(spark):
+    """Of three tests one was uploaded twice, and one of its uploads a second time."""
+    rows = [(1, 1, "a"), (2, 1, "old"), (2, 2, "new"), (2, 2, "new"), (3, 5, None)]
+    uploads = spark.createDataFrame(rows, "test_id long, uploaded_at long, remark string")
+    found = latest_rows(uploads)
+    assert sorted(found.collect()) == [(1, 1, "a"), (2, 2, "new"), (3, 5, None)]
+    plan = _plan(found)
+    assert "Union" in plan and "BroadcastHashJoin" in plan.split("WindowGroupLimit")[-1]
+    assert latest_rows(uploads.limit(0)).count() == 0
+
+
+def test_whole_rows_of_reports_and_store_are_not_sorted_before_the_shuffle(spark, small_dir, work_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(store, "_put", lambda tests, *_: written.append(tests))
+    sets = read_table(spark, small_dir, "collection_sets")
+    store.ingest_field_tests(spark, os.path.join(small_dir, "field_tests.parquet"), sets, work_dir)
+    for df in (written[0], jobs.reporting_tests(spark, small_dir)):
+        assert "Union" in _plan(df)
