@@ -9,12 +9,15 @@ range is then sorted.  No task ever holds all values of a group.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Ranges between a value and its double.
 RANGES = 128
+#: Conditions whose outcomes fit in one number, a bit for each.
+_BITS = 62
 
 
 def value_range(value: Column) -> Column:
@@ -48,25 +51,30 @@ def counts_and_percentiles(
     percentile ``(value, p)`` is exact, interpolated at position ``p * (n - 1)``
     of the ``n`` non-NULL values, and NULL without values.  NULL keys form
     groups of their own.  The rows are read once.
+
+    A row is listed once with the conditions that it meets, and once for each
+    of its values.
     """
-    listed_under = lambda slot, value: F.struct(F.lit(slot).alias("slot"), value.cast("double").alias("value"))
-    first, none = len(counts), F.lit(None)
+    listed_under = lambda slot, value, met: F.struct(
+        F.lit(slot).alias("slot"), value.cast("double").alias("value"), met.cast("long").alias("met")
+    )
+    bits = [F.when(condition, F.lit(1 << i % _BITS)).otherwise(F.lit(0)).cast("long") for i, condition in enumerate(counts.values())]
+    words = [reduce(Column.bitwiseOR, bits[i : i + _BITS]) for i in range(0, len(bits), _BITS)] or [F.lit(0)]
     slots = [
-        listed_under(-1, none),  # every group has a row, even if nothing is counted in it
-        *(F.when(condition, listed_under(i, none)) for i, condition in enumerate(counts.values())),
-        *(F.when(v.isNotNull(), listed_under(i, v)) for i, (v, _) in enumerate(percentiles.values(), first)),
+        *(listed_under(-1 - i, F.lit(None), word) for i, word in enumerate(words)),
+        *(F.when(v.isNotNull(), listed_under(i, v, F.lit(0))) for i, (v, _) in enumerate(percentiles.values())),
     ]
     listed = rows.select(F.struct(*keys).alias("key"), F.explode(F.array_compact(F.array(*slots))).alias("at"))
     # Both uses of this table are free of filters that Spark could move into it,
     # so that it is computed once.
     cells = (
-        listed.groupBy("key", F.coalesce("at.slot", F.lit(-1)).alias("slot"), F.col("at.value").alias("value"))
+        listed.groupBy("key", F.coalesce("at.slot", F.lit(-1)).alias("slot"), F.col("at.value").alias("value"), F.col("at.met").alias("met"))
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("range", F.coalesce(value_range(F.col("value")), F.lit(0)))
     )
     group = Window.partitionBy("key", "slot")
     shares = F.array(F.lit(0.0), *(F.lit(float(p)) for _, p in percentiles.values()))
-    share = F.get(shares, F.greatest(F.lit(0), F.col("slot") - (first - 1)))
+    share = F.get(shares, F.greatest(F.lit(0), F.col("slot") + 1))
     placed = (
         cells.groupBy("key", "slot", "range")
         .agg(F.sum("n").alias("total"))
@@ -76,8 +84,11 @@ def counts_and_percentiles(
     )
     upto = F.col("before") + F.sum("n").over(Window.partitionBy("key", "slot", "range").orderBy("value"))
     near = cells.join(placed, ["key", "slot", "range"]).withColumn("upto", upto)
-    results = [F.coalesce(F.max(F.when(F.col("slot") == i, F.col("total"))), F.lit(0)).alias(name) for i, name in enumerate(counts)]
-    for i, name in enumerate(percentiles, first):
+    results = []
+    for i, name in enumerate(counts):
+        met = (F.col("slot") == -1 - i // _BITS) & (F.col("met").bitwiseAND(F.lit(1 << i % _BITS)) != 0)
+        results.append(F.coalesce(F.sum(F.when(met, F.col("n"))), F.lit(0)).alias(name))
+    for i, name in enumerate(percentiles):
         own = F.col("slot") == i
         place = F.min(F.when(own, F.col("place")))
         low = F.min(F.when(own & (F.col("upto") > F.floor("place")), F.col("value")))

@@ -42,6 +42,19 @@ def test_a_stopped_review_leaves_the_old_one_whole(spark, work_dir, monkeypatch)
     assert _manifest(review.write_review(inputs(120), work_dir)) != before and daily() != series
 
 
+def test_reports_that_follow_from_another_are_read_from_it(spark, work_dir, monkeypatch):
+    sources = {}
+    put = review.replace_current
+
+    def note(df, path, *rest):
+        sources[os.path.basename(path)] = df.inputFiles()
+        put(df, path, *rest)
+
+    monkeypatch.setattr(review, "replace_current", note)
+    review.write_review(ReviewInputs.from_frames(spark, _review_tables(spark, _uploads(120))), work_dir)
+    assert sources["success_series"] and all("/daily_metrics_by_period/" in f for f in sources["success_series"])
+
+
 def _upload(test_id, set_id, at, **kw):
     return {"test_id": test_id, "collection_set_id": set_id, "uploaded_at": at, **kw}
 
