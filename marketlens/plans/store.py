@@ -115,7 +115,8 @@ def ingest_field_tests(
 def _put(tests: DataFrame, store_dir: str, sets: Iterable[int | None] | None = None) -> None:
     """Make ``tests`` the content of ``sets``, or of the whole store."""
     state = F.when(F.col("quarantined"), "quarantine").otherwise("accepted")
-    replace_current(clustered(tests, SET_KEY, "test_id").withColumn(STATE, state), store_dir, [STATE, SET_KEY], sets)
+    columns = [STATE, SET_KEY]
+    replace_current(clustered(tests.withColumn(STATE, state), columns, "test_id"), store_dir, columns, sets)
 
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -155,11 +156,11 @@ def affected_sets(spark: SparkSession, batch: DataFrame, store_dir: str) -> list
     lo, hi = batch.agg(F.min("test_id"), F.max("test_id")).first()
     if lo is None:
         return []
-    # The store is written clustered by (set, test id), so this range filter
-    # is pushed to the Parquet scan and skips row groups whose test ids lie
-    # outside the batch's range before the semi-join looks at ids at all.
+    # Store files are sorted by test id, so this range filter is pushed to the
+    # Parquet scan and skips what lies outside the batch's range before the
+    # semi-join looks at ids at all.
     store = read_store(spark, store_dir).filter(F.col("test_id").between(lo, hi))
-    earlier = store.join(incoming.select("test_id"), "test_id", "left_semi")
+    earlier = store.join(batch.select("test_id"), "test_id", "left_semi")
     affected_df = incoming.select(SET_KEY).union(earlier.select(SET_KEY)).distinct()
     return in_order(r[0] for r in affected_df.collect())
 
@@ -183,16 +184,14 @@ def merge_uploads(
     """
     if not affected:
         return
-    incoming = _incoming(batch)
     store = read_store(spark, store_dir)
     current = store.filter(_in_sets(affected)).drop("quarantined")
-    both = current.select("test_id", F.col("uploaded_at").alias("_held")).join(
-        incoming.select("test_id", F.col("uploaded_at").alias("_new")), "test_id"
-    )
+    newest = batch.groupBy("test_id").agg(F.max("uploaded_at").alias("_new"))
+    both = current.select("test_id", F.col("uploaded_at").alias("_held")).join(newest, "test_id")
     older = both.select("test_id", (F.col("_new") >= F.col("_held")).alias("_replaced"))
     if spark.sparkContext.getCheckpointDir():
         older = older.checkpoint()
-    arrived = latest_rows(batch.select(*incoming.columns), older.filter("not _replaced"))
+    arrived = latest_rows(batch.select(*schemas.FIELD_TESTS.names), older.filter("not _replaced"))
     merged = without(current, older.filter("_replaced")).unionByName(arrived)
     _put(quarantine_rule(collection_sets)(merged), store_dir, affected)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.plans import refresh, review, store
 from marketlens.plans.inputs import ReviewInputs
-from marketlens.sources import versions
+from marketlens.sources import sinks, versions
 from tests import rows as R
 from tests.compare import bag
 
@@ -55,6 +55,18 @@ def test_reports_that_follow_from_another_are_read_from_it(spark, work_dir, monk
     assert sources["success_series"] and all("/daily_metrics_by_period/" in f for f in sources["success_series"])
 
 
+def test_tasks_of_a_write_get_a_bounded_number_of_rows(spark, monkeypatch):
+    """Of 6000 rows most are in one set, and some have no set."""
+    monkeypatch.setattr(sinks, "TASK_ROWS", 500)
+    monkeypatch.setattr(sinks, "_TASKS", 100)
+    rows = spark.range(6000).selectExpr("CASE WHEN id % 10 > 1 THEN 7 WHEN id % 10 = 1 THEN id % 40 END AS csid", "id AS test_id")
+    out = sinks.clustered(rows, ["csid"], "test_id").withColumn("task", F.spark_partition_id())
+    assert bag(out.select("csid", "test_id").collect()) == bag(rows.collect())
+    tasks = out.groupBy("task").agg(F.count("*").alias("n"), F.countDistinct(F.coalesce("csid", F.lit(-1))).alias("sets")).collect()
+    assert len(tasks) >= 12 and max(t.n for t in tasks) < 650 and sum(t.sets for t in tasks) <= len(tasks) + 6
+    assert sinks.clustered(rows.limit(0), ["csid"], "test_id").count() == 0
+
+
 def _upload(test_id, set_id, at, **kw):
     return {"test_id": test_id, "collection_set_id": set_id, "uploaded_at": at, **kw}
 
