@@ -44,15 +44,20 @@ def latest_decisions(revisions: DataFrame) -> DataFrame:
     )
 
 
-def apply_test_revisions(tests: DataFrame, revisions: DataFrame) -> DataFrame:
+def _decisions(revisions: DataFrame, small: bool) -> DataFrame:
+    decisions = latest_decisions(revisions)
+    return F.broadcast(decisions) if small else decisions
+
+
+def apply_test_revisions(tests: DataFrame, revisions: DataFrame, small: bool = False) -> DataFrame:
     """Every test with its review decisions applied, field by field.
 
     A NULL revision field leaves the value unchanged; an empty remark
     replaces.  Decisions about tests that never arrived change nothing
     (see :func:`orphan_revisions`).  Applying the same decisions again gives
-    the same result.
+    the same result.  If the decisions are ``small``, they are broadcast.
     """
-    d = latest_decisions(revisions)
+    d = _decisions(revisions, small)
     j = tests.select(
         "test_id", "collection_set_id", *REVISED_FIELDS.values()
     ).join(d, "test_id", "left")
@@ -74,15 +79,16 @@ def orphan_revisions(field_tests: DataFrame, revisions: DataFrame) -> DataFrame:
     return revisions.join(ids, "test_id", "left_anti")
 
 
-def revised_tests(tests: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The latest tests with revised validity, blocklist flag and remark."""
-    revised = apply_test_revisions(tests, revisions).select(
-        "test_id", *[F.col(c).alias(f"_new_{c}") for c in REVISED_FIELDS.values()]
+def revised_tests(tests: DataFrame, revisions: DataFrame, small: bool = False) -> DataFrame:
+    """The latest tests with revised validity, blocklist flag and remark.
+
+    If the decisions are ``small``, they are broadcast and no test moves.
+    """
+    known = tests.filter(F.col("test_id").isNotNull())
+    revised = {c: F.coalesce(F.col(f"_rev_{c}"), F.col(c)) for c in REVISED_FIELDS.values()}
+    return known.join(_decisions(revisions, small), "test_id", "left").select(
+        *[revised.get(c, F.col(c)).alias(c) for c in tests.columns]
     )
-    j = tests.join(revised, "test_id", "inner")
-    for c in REVISED_FIELDS.values():
-        j = j.withColumn(c, F.col(f"_new_{c}")).drop(f"_new_{c}")
-    return j.select(*tests.columns)
 
 
 def revised_blocklist_rate(tests: DataFrame, revisions: DataFrame) -> DataFrame:

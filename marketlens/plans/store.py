@@ -34,6 +34,7 @@ from marketlens.sources.versions import read_current, replace_current
 from marketlens.session import new_work_dir
 from marketlens.sources.tables import (
     dimension,
+    few,
     latest_rows,
     latest_tests,
     read_table,
@@ -225,12 +226,15 @@ def revise_store(
     """
     stored = read_store(spark, store_dir).drop("quarantined")
     revised_ids = revisions.select("test_id").distinct()
-    touched_df = stored.join(revised_ids, "test_id", "left_semi").select(SET_KEY).distinct()
-    touched = in_order(r[0] for r in touched_df.collect())
-    orphan_revisions(stored, revisions).write.mode("overwrite").parquet(
+    small = few(revised_ids)
+    known = stored.select("test_id", SET_KEY).join(F.broadcast(revised_ids) if small else revised_ids, "test_id", "left_semi")
+    if spark.sparkContext.getCheckpointDir():
+        known = known.checkpoint()
+    touched = in_order(r[0] for r in known.select(SET_KEY).distinct().collect())
+    orphan_revisions(known, revisions).write.mode("overwrite").parquet(
         os.path.join(out_dir, UNKNOWN_REVISIONS)
     )
     if touched:
         current = stored.filter(_in_sets(touched))
-        _put(quarantine_rule(collection_sets)(revised_tests(current, revisions)), store_dir, touched)
-    return apply_test_revisions(read_store(spark, store_dir), revisions)
+        _put(quarantine_rule(collection_sets)(revised_tests(current, revisions, small)), store_dir, touched)
+    return apply_test_revisions(read_store(spark, store_dir), revisions, small)

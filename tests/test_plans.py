@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import triage
+from marketlens.operators import revisions, triage
 from marketlens.plans import jobs, store
 from marketlens.sources.tables import latest_rows, read_table
 
@@ -104,6 +104,12 @@ def test_stored_tests_move_once_in_a_merge(spark, small_dir, work_dir, monkeypat
     assert _plan(written[0]).count("LeftAnti") == 2 and "SortMergeJoin" not in _plan(written[0])
 
 
+def test_few_decisions_reach_the_tests_without_moving_them(spark, small_dir):
+    tests, decisions = read_table(spark, small_dir, "field_tests"), read_table(spark, small_dir, "test_revisions")
+    plan = _plan(revisions.revised_tests(tests, decisions, small=True))
+    assert plan.count("Join") == 1 and "BroadcastHashJoin" in plan
+
+
 def test_daily_values_are_computed_once_for_both_periods(spark, small_dir):
     plan = jobs.daily_metrics_by_period(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     filters = {re.sub(r"#\d+L?", "", line).strip(" :+-") for line in plan.splitlines() if "Filter" in line and "_version" in line}
