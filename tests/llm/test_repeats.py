@@ -98,3 +98,10 @@ def test_copies_are_settled_without_an_index(spark, monkeypatch):
     monkeypatch.setattr(repeats, "_earlier", None)  # fails if it is called
     left = remove_repeats(docs).select("doc_id", "repeats.n_removed", "repeats.n_spans").collect()
     assert sorted(map(tuple, left)) == [(0, 0, 0), *((k, 600, 1) for k in range(1, 40))]
+
+
+def test_texts_reach_python_once(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string")
+    plan = repeats.repeated_spans(docs)._jdf.queryExecution().analyzed().toString()
+    rows = [line for line in plan.splitlines() if " AS row#" in line]
+    assert rows and all("struct(lang, lang#" in line for line in rows)
