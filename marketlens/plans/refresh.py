@@ -94,11 +94,12 @@ def refresh_review(spark: SparkSession, tables: Tables, out_dir: str) -> DataFra
     else:
         batch_no = max((r.batch_no for r in log), default=0) + 1
 
-    changed = set(store.affected_sets(spark, new, store_dir))
+    seen = store.seen_tests(spark, new, store_dir)
+    changed = set(store.affected_sets(spark, new, store_dir, seen))
     for r in pending:
         changed |= set(r.sets or [])
     _record(spark, out_dir, batch_no, "started", high, store.in_order(changed))
-    store.merge_uploads(spark, new, tables.collection_sets, store_dir, store.in_order(changed))
+    store.merge_uploads(spark, new, tables.collection_sets, store_dir, store.in_order(changed), seen)
 
     pairs = prepare.previous_collection_set(tables.collection_sets, tables.comp_overrides)
     if last is None:  # nothing is committed yet: also after a stop in the first batch

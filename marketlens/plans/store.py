@@ -9,12 +9,13 @@ The store keeps exactly one row per test (the upload with the greatest
   far outside the set's window.
 
 :func:`ingest_field_tests` rebuilds the store from all uploads.
-:func:`upsert_uploads` merges a batch of new uploads: only the partitions
-holding the batch's tests (where they land and where their earlier
-versions lived) are rewritten, so the cost of a batch follows the sets it
-touches, not the size of the store.  Merging is idempotent, so replaying a
-batch after a stop gives the same store.  Every change takes effect at once
-(see ``sources.versions``), so a stop never leaves it half written.
+:func:`upsert_uploads` merges a batch of new uploads: its tests are added to
+their sets, and earlier versions of them are listed in ``state=replaced``,
+which readers leave out.  So what a batch writes follows its own size, not that
+of the sets it touches.  A set that has been added to many times is written
+anew.  Merging is idempotent, so replaying a batch after a stop gives the same
+store.  Every change takes effect at once (see ``sources.versions``), so a stop
+never leaves it half written.
 """
 
 from __future__ import annotations
@@ -30,13 +31,12 @@ from pyspark.sql import types as T
 from marketlens.operators.revisions import apply_test_revisions, orphan_revisions, revised_tests
 from marketlens.sources import schemas
 from marketlens.sources.sinks import clustered
-from marketlens.sources.versions import read_current, replace_current
+from marketlens.sources.versions import current_partitions, partition_name, read_current, replace_current
 from marketlens.session import new_work_dir
 from marketlens.sources.tables import (
     dimension,
     few,
     latest_rows,
-    latest_tests,
     read_table,
     table_path,
     without,
@@ -48,6 +48,9 @@ STORE_SCHEMA = T.StructType(
     list(schemas.FIELD_TESTS.fields) + [T.StructField("quarantined", T.BooleanType())]
 )
 STORE_COLUMNS = [f.name for f in STORE_SCHEMA.fields]
+REPLACED = "replaced"
+#: Folders of a set from which on a merge writes the set anew.
+MOST_FOLDERS = 24
 
 
 class SchemaMismatch(ValueError):
@@ -86,7 +89,7 @@ def quarantine_rule(collection_sets: DataFrame):
         )
     )
 
-    def apply(tests: DataFrame) -> DataFrame:
+    def apply(tests: DataFrame, *more: str) -> DataFrame:
         j = tests.join(window, tests[SET_KEY] == window["_qset"], "left")
         t = F.col("device_time")
         bad: Column = (
@@ -95,7 +98,7 @@ def quarantine_rule(collection_sets: DataFrame):
             | (t < F.col("_from"))
             | (t >= F.col("_until"))
         )
-        return j.withColumn("quarantined", F.coalesce(bad, F.lit(True))).select(*STORE_COLUMNS)
+        return j.withColumn("quarantined", F.coalesce(bad, F.lit(True))).select(*STORE_COLUMNS, *more)
 
     return apply
 
@@ -113,57 +116,82 @@ def ingest_field_tests(
     return read_store(spark, store_dir)
 
 
-def _put(tests: DataFrame, store_dir: str, sets: Iterable[int | None] | None = None) -> None:
-    """Make ``tests`` the content of ``sets``, or of the whole store."""
+def _put(
+    tests: DataFrame, store_dir: str, sets: Iterable[int | None] | None = None, replaced: DataFrame | None = None
+) -> None:
+    """Make ``tests`` the content of ``sets``, or of the whole store.
+
+    Tests of other sets are added; ``replaced`` lists versions that no longer count there.
+    """
     state = F.when(F.col("quarantined"), "quarantine").otherwise("accepted")
     columns = [STATE, SET_KEY]
-    replace_current(clustered(tests.withColumn(STATE, state), columns, "test_id"), store_dir, columns, sets)
+    rows = tests.withColumn(STATE, state)
+    if replaced is not None:
+        listed = replaced.select("test_id", "uploaded_at", SET_KEY, F.lit(REPLACED).alias(STATE))
+        rows = rows.unionByName(listed, allowMissingColumns=True)
+    replace_current(clustered(rows, columns, "test_id"), store_dir, columns, sets)
 
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """Accepted and quarantined tests together, in declared column order."""
-    return read_current(spark, store_dir, STORE_SCHEMA)
+    folders = [f for found in current_partitions(spark, store_dir).values() for f in found]
+    if not any(f"/{STATE}={REPLACED}/" in f for f in folders):
+        return read_current(spark, store_dir, STORE_SCHEMA)
+    rows = read_current(spark, store_dir, T.StructType([*STORE_SCHEMA.fields, T.StructField(STATE, T.StringType())]))
+    gone = rows.filter(F.col(STATE) == REPLACED).select("test_id", "uploaded_at")
+    held = rows.filter(F.col(STATE) != REPLACED)
+    return held.join(F.broadcast(gone) if few(gone) else gone, ["test_id", "uploaded_at"], "left_anti").select(
+        *STORE_COLUMNS
+    )
 
 
 def _in_sets(sets: Iterable[int | None]) -> Column:
     """Tests of ``sets``; None stands for tests without a set."""
-    known = F.col(SET_KEY).isin([s for s in sets if s is not None])
+    known = F.coalesce(F.col(SET_KEY).isin([s for s in sets if s is not None]), F.lit(False))
     return known | F.col(SET_KEY).isNull() if None in sets else known
 
 
 def upsert_uploads(
     spark: SparkSession, batch: DataFrame, collection_sets: DataFrame, store_dir: str
 ) -> list[int | None]:
-    """Merge a batch of uploads into the store; returns the sets rewritten.
+    """Merge a batch of uploads into the store; returns the sets changed.
 
-    The rewritten sets are those of the batch's tests and those where
-    earlier versions of the same tests were stored (a reprocessed test can
-    change set).  Only their partitions are read, merged and replaced.
+    These are the sets of the batch's tests and those where earlier versions
+    of the same tests were stored (a reprocessed test can change set).
     """
-    affected = affected_sets(spark, batch, store_dir)
-    merge_uploads(spark, batch, collection_sets, store_dir, affected)
+    seen = seen_tests(spark, batch, store_dir)
+    affected = affected_sets(spark, batch, store_dir, seen)
+    merge_uploads(spark, batch, collection_sets, store_dir, affected, seen)
     return affected
 
 
-def _incoming(batch: DataFrame) -> DataFrame:
-    return latest_tests(batch.select(*[f.name for f in schemas.FIELD_TESTS.fields]))
-
+def seen_tests(spark: SparkSession, batch: DataFrame, store_dir: str) -> DataFrame:
+    """Tests that a batch has more than once (``_n``) or that the store has.
 
-def affected_sets(spark: SparkSession, batch: DataFrame, store_dir: str) -> list[int | None]:
-    """Sets whose store partitions a batch changes: where its tests land and
-    where earlier versions of them are stored.  None stands for tests without a set.  The list is bounded by
-    the number of collection sets."""
-    incoming = _incoming(batch)
+    With the newest upload in the batch (``_new``) and, if ``_stored``, the
+    upload time and set of the stored version.  Batch and store are matched
+    once, by these few columns.
+    """
+    newest = batch.groupBy("test_id").agg(F.max("uploaded_at").alias("_new"), F.count(F.lit(1)).alias("_n"))
     lo, hi = batch.agg(F.min("test_id"), F.max("test_id")).first()
-    if lo is None:
-        return []
     # Store files are sorted by test id, so this range filter is pushed to the
-    # Parquet scan and skips what lies outside the batch's range before the
-    # semi-join looks at ids at all.
-    store = read_store(spark, store_dir).filter(F.col("test_id").between(lo, hi))
-    earlier = store.join(batch.select("test_id"), "test_id", "left_semi")
-    affected_df = incoming.select(SET_KEY).union(earlier.select(SET_KEY)).distinct()
-    return in_order(r[0] for r in affected_df.collect())
+    # Parquet scan and skips what lies outside the batch's range.
+    stored = read_store(spark, store_dir).filter(F.col("test_id").between(F.lit(lo), F.lit(hi)))
+    found = newest.join(
+        stored.select("test_id", "uploaded_at", SET_KEY, F.lit(True).alias("_stored")), "test_id", "left"
+    ).filter("_n > 1 OR _stored")
+    return found.checkpoint() if spark.sparkContext.getCheckpointDir() else found
+
+
+def affected_sets(
+    spark: SparkSession, batch: DataFrame, store_dir: str, seen: DataFrame | None = None
+) -> list[int | None]:
+    """Sets that a batch changes: where its tests land and where earlier
+    versions of them are stored.  None stands for tests without a set.  The
+    list is bounded by the number of collection sets."""
+    seen = seen_tests(spark, batch, store_dir) if seen is None else seen
+    landed = batch.filter(F.col("test_id").isNotNull()).select(SET_KEY)
+    return in_order(r[0] for r in landed.union(seen.filter("_stored").select(SET_KEY)).distinct().collect())
 
 
 def in_order(sets: Iterable[int | None]) -> list[int | None]:
@@ -177,24 +205,34 @@ def merge_uploads(
     collection_sets: DataFrame,
     store_dir: str,
     affected: list[int | None],
+    seen: DataFrame | None = None,
 ) -> None:
-    """Rewrite the ``affected`` partitions with the batch merged in.
+    """Add the batch to the ``affected`` sets of the store.
 
-    Stored tests and uploads are matched by test id alone, so that whole rows
-    move once, when they are written.
+    Written anew are only sets that consist of many folders, whose drive
+    window has changed since, or that lose too many tests to list them.
     """
     if not affected:
         return
-    store = read_store(spark, store_dir)
-    current = store.filter(_in_sets(affected)).drop("quarantined")
-    newest = batch.groupBy("test_id").agg(F.max("uploaded_at").alias("_new"))
-    both = current.select("test_id", F.col("uploaded_at").alias("_held")).join(newest, "test_id")
-    older = both.select("test_id", (F.col("_new") >= F.col("_held")).alias("_replaced"))
-    if spark.sparkContext.getCheckpointDir():
-        older = older.checkpoint()
-    arrived = latest_rows(batch.select(*schemas.FIELD_TESTS.names), older.filter("not _replaced"))
-    merged = without(current, older.filter("_replaced")).unionByName(arrived)
-    _put(quarantine_rule(collection_sets)(merged), store_dir, affected)
+    seen = seen_tests(spark, batch, store_dir) if seen is None else seen
+    older = seen.filter("_stored AND _new > uploaded_at")
+    held = seen.filter("_stored AND _new <= uploaded_at")
+    rule = quarantine_rule(collection_sets)
+    arrived = latest_rows(
+        batch.select(*schemas.FIELD_TESTS.names), held, seen.filter("_n > 1").select("test_id").distinct()
+    )
+
+    folders = current_partitions(spark, store_dir)
+    anew = {s for s in affected if len(folders.get(partition_name(s), ())) >= MOST_FOLDERS}
+    current = read_store(spark, store_dir).filter(_in_sets(affected))
+    moved = rule(current.withColumnRenamed("quarantined", "_was"), "_was").filter("quarantined <> _was")
+    anew |= {r[0] for r in moved.select(SET_KEY).distinct().collect()}
+    if not few(older):
+        anew |= {r[0] for r in older.select(SET_KEY).distinct().collect()}
+    if anew:
+        kept = current.filter(_in_sets(anew)).drop("quarantined")
+        arrived = without(kept, older).unionByName(arrived)
+    _put(rule(arrived), store_dir, anew, older.filter(~_in_sets(anew)))
 
 
 def ingest_job(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:

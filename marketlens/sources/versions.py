@@ -45,6 +45,11 @@ def current_partitions(spark: SparkSession, path: str) -> dict[str, list[str]]:
     return json.loads(text)
 
 
+def partition_name(value: object) -> str:
+    """The name under which the partition of ``value`` is listed."""
+    return _NULL if value is None else str(value)
+
+
 def _switch(spark: SparkSession, path: str, partitions: dict[str, list[str]]) -> None:
     """Make ``partitions`` the table; the file gets its name when it is complete."""
     names = _pointer_names(spark, path)
@@ -75,13 +80,14 @@ def replace_current(df: DataFrame, path: str, columns: Sequence[str], replaced:
 
     With ``replaced`` None it becomes the whole table.  Otherwise it takes the
     place of those values of the last column; one that ``df`` lacks is then
-    empty.  ``None`` stands for rows without a value.
+    empty.  Rows of other values are added to those that the table has.
+    ``None`` stands for rows without a value.
     """
     spark, version = df.sparkSession, f"version={uuid.uuid4().hex}"
     df.write.partitionBy(*columns).parquet(os.path.join(path, version))
     partitions: dict[str, list[str]] = {}
     if replaced is not None:
-        gone = {_NULL if v is None else str(v) for v in replaced}
+        gone = {partition_name(v) for v in replaced}
         partitions = {k: v for k, v in current_partitions(spark, path).items() if k not in gone}
     for name, folder in _leaves(spark, path, version, columns):
         partitions.setdefault(name, []).append(folder)

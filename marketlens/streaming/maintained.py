@@ -86,13 +86,14 @@ def apply_batch(
 ) -> list[int]:
     """Apply one batch of uploads: store merge, then per-set report refresh."""
     store_dir = os.path.join(out_dir, STORE)
-    affected = set(store.affected_sets(spark, batch, store_dir))
+    seen = store.seen_tests(spark, batch, store_dir)
+    affected = set(store.affected_sets(spark, batch, store_dir, seen))
     affected |= set(_recorded_sets(spark, out_dir, batch_id))
     sets = store.in_order(affected)
     if not sets:
         return []
     _record_sets(spark, out_dir, batch_id, sets)
-    store.merge_uploads(spark, batch, collection_sets, store_dir, sets)
+    store.merge_uploads(spark, batch, collection_sets, store_dir, sets, seen)
     if report is not None:
         tests = (
             store.read_store(spark, store_dir)

@@ -246,3 +246,22 @@ def test_refresh_after_a_stop_in_the_first_batch_reviews_every_set(spark, work_d
     sets = store.affected_sets(spark, full.field_tests, f"{out}/{refresh.STORE}")
     refresh._record(spark, out, 1, "started", dt.datetime(2025, 4, 30), sets)
     assert _manifest(refresh.refresh_review(spark, full, out)) == expected
+
+
+def test_a_merge_writes_only_what_the_batch_brings(spark, work_dir, monkeypatch):
+    day, sets = dt.datetime(2025, 3, 11), R.sets_df(spark)
+    store.upsert_uploads(spark, R.tests_df(spark, [_upload(k, [101, 201][k % 2], day) for k in range(40)]), sets, work_dir)
+    before = versions.current_partitions(spark, work_dir)
+    later = [_upload(k, 201, day + dt.timedelta(days=1)) for k in (2, 3, 50)]
+    expected = sorted((k, 201 if k % 2 or k in (2, 50) else 101) for k in [*range(40), 50])
+    stored = lambda: sorted((r.test_id, r.collection_set_id) for r in store.read_store(spark, work_dir).collect())
+    for _ in range(2):  # the second time stands for a replay
+        assert store.upsert_uploads(spark, R.tests_df(spark, later), sets, work_dir)[-1] == 201
+        after = versions.current_partitions(spark, work_dir)
+        assert all(set(before[name]) <= set(after[name]) for name in before) and stored() == expected
+    added = [f"{work_dir}/{f}" for name in after for f in set(after[name]) - set(before[name])]
+    assert spark.read.parquet(*added).count() == 5  # three tests and two that they replace
+
+    monkeypatch.setattr(store, "MOST_FOLDERS", 2)  # sets of many folders are put together again
+    store.upsert_uploads(spark, R.tests_df(spark, [_upload(51, 201, day)]), sets, work_dir)
+    assert len(versions.current_partitions(spark, work_dir)["201"]) <= 2 and stored() == [*expected, (51, 201)]
