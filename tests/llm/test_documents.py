@@ -210,3 +210,16 @@ def test_empty_tables(spark, docs):
 
 def test_languages_are_judged_for_a_bounded_number_of_texts_at_once():
     assert [len(part) for part in language._slices(pa.array(["a"] * 2500))] == [1024, 1024, 452]
+
+
+def test_the_pipeline_hands_few_texts_at_once_to_python(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(key)
+    docs = spark.createDataFrame([(0, "a text", None)], "doc_id long, text string, lang string")
+    try:
+        for given, expected in ((10000, corpus_pipeline.BATCH_ROWS), (0, corpus_pipeline.BATCH_ROWS), (7, 7)):
+            spark.conf.set(key, given)
+            corpus_pipeline.without_near_duplicates(spark, docs, "")
+            assert int(spark.conf.get(key)) == expected
+    finally:
+        spark.conf.set(key, usual)
