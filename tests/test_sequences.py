@@ -9,7 +9,9 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from marketlens.operators import failures
+from pyspark.sql import functions as F
+
+from marketlens.operators import failures, sequences
 from marketlens.plans.inputs import ReviewInputs
 from tests import rows as R
 
@@ -165,3 +167,14 @@ def test_outage_clusters_chain_touching_streaks(spark):
     out = failures.outage_clusters(_streak_rows(spark, specs)).collect()
     assert len(out) == 1
     assert (out[0].n_streaks, out[0].n_devices) == (3, 3)
+
+
+def test_counting_in_order_sorts_the_rows_once(spark):
+    rows = spark.range(300).selectExpr(
+        "id % 2 AS phone", "id", "TIMESTAMP_NTZ'1969-12-31 20:00:00' + make_dt_interval(0, 0, id) AS at"
+    )
+    counted = sequences.prior_count(
+        rows.withColumn(sequences.BUCKET, sequences.hour_bucket("at")), ["phone"], ["at", "id"], F.col("id") % 3 == 0, "n"
+    )
+    assert counted._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 2  # of rows, and of hours
+    assert all(r.n == sum(k % 3 == 0 for k in range(r.phone, r.id, 2)) for r in counted.collect())
